@@ -51,6 +51,7 @@ def current_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataF
     return (
         decomp.filter(~is_lock_file("source_path", labels))
         .join(latest, ["model_id", "exported_at"], "left_semi")
+        .select(*decomp.columns)
         .dropDuplicates()
     )
 
