@@ -1,18 +1,13 @@
 """Reference SQL of the jobs, for DuckDB over the same tables.
 
-Each ``<job>.sql`` file beside this module states what the job of the same
-name returns, written independently of the Spark code (joins where Spark uses
-windows), so tests can compare the two.
+The SQL states what each job returns independently of the Spark code: it is
+written with joins where Spark uses windows, as the original attribution
+script does, so tests can compare the two. Tables are read as views named
+after the tables.
 """
 
-from __future__ import annotations
-
-from importlib import resources
+from mixcredit.sql.reference import REFERENCE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
-    out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    return dict(REFERENCE_SQL)
