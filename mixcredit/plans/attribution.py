@@ -270,7 +270,7 @@ def attach_spend(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     redistributed = redistributed_table(t)
     weekly = spend.prepare_spend(t.spending)
-    return _each_level(lambda level: spend.attach_spend(redistributed, weekly, level))
+    return spend.attach_spend(redistributed, weekly, DEFAULT_LABELS.spend_key_levels)
 
 
 def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
