@@ -24,3 +24,22 @@ def broadcast_if_small(
     probe = df if bound is None else bound
     n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_each_if_small(
+    sides: list[tuple[DataFrame, DataFrame]], max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> list[DataFrame]:
+    """``broadcast_if_small`` for several (side, bound) pairs, counted in one job.
+
+    Each bound is a frame with at least as many rows as its side. The bounds
+    are tagged, unioned and counted together, so checking four lookups costs
+    one small job instead of four.
+    """
+    if not sides:
+        return []
+    tagged = None
+    for i, (_, bound) in enumerate(sides):
+        part = bound.select(F.lit(i).alias("__side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["__side"]: r["n"] for r in tagged.groupBy("__side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, (df, _) in enumerate(sides)]

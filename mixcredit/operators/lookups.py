@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POLICIES = ("quarantine", "reject_model", "error")
@@ -30,32 +30,45 @@ def key_text(keys: Sequence[str]) -> Column:
     return F.concat(*parts[:-1])
 
 
-def with_key_count(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows of ``lookup`` plus ``__rows_per_key`` (null keys are equal).
+def per_key(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key (null keys are equal) with ``__row`` and ``__conflict``.
 
-    Lookups are keyed finely (a model, channel, week and geography at most), so
-    the window groups stay small.
+    A single aggregate with partial aggregation: the smallest and largest of
+    the key's row values agree exactly when all its rows are copies of one
+    row, so repeated rows count once and a key with two different rows is
+    flagged, in one shuffle.
     """
-    distinct = lookup.dropDuplicates()
-    return distinct.withColumn(
-        "__rows_per_key", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    )
+    values = [c for c in lookup.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in values])
+    return lookup.groupBy(*keys).agg(
+        F.min(row).alias("__row"),
+        F.max(row).alias("__max"),
+        F.count(F.lit(1)).alias("__rows"),
+    ).withColumn("__conflict", ~F.col("__row").eqNullSafe(F.col("__max")))
+
+
+def _rows(per: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in lookup.columns if c not in keys]
+    return per.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values]).select(*lookup.columns)
 
 
 def conflicts(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """(lookup, model_id, key, rows): keys of ``lookup`` that map to two or more rows."""
-    counted = with_key_count(lookup, keys).filter(F.col("__rows_per_key") > 1)
+    """(lookup, model_id, key, rows): keys of ``lookup`` that map to two or more different rows.
+
+    ``rows`` counts the key's rows, repeated copies included.
+    """
+    flagged = per_key(lookup, keys).filter(F.col("__conflict"))
     model = F.col("model_id") if "model_id" in lookup.columns else F.lit(None).cast("string")
-    return counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).select(
+    return flagged.select(
         F.lit(name).alias("lookup"),
         model.alias("model_id"),
         key_text(keys).alias("key"),
-        F.col("rows").cast("bigint").alias("rows"),
+        F.col("__rows").cast("bigint").alias("rows"),
     )
 
 
 def resolve(lookup: DataFrame, keys: Sequence[str], name: str, policy: str) -> DataFrame:
-    """Distinct lookup rows with one row per key, following ``policy``.
+    """Lookup rows with one row per key, following ``policy``.
 
     Under ``"quarantine"`` and ``"reject_model"`` conflicting keys are removed
     here (the model-level part of ``"reject_model"`` is applied to the fact by
@@ -63,11 +76,10 @@ def resolve(lookup: DataFrame, keys: Sequence[str], name: str, policy: str) -> D
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown conflict policy {policy!r}; use one of {POLICIES}")
-    counted = with_key_count(lookup, keys)
+    per = per_key(lookup, keys)
     if policy == "error":
-        message = F.concat(
-            F.lit(f"{name}: key maps to two different rows: "), key_text(keys)
-        )
-        guard = F.when(F.col("__rows_per_key") > 1, F.raise_error(message))
-        return counted.filter(guard.isNull()).drop("__rows_per_key")
-    return counted.filter(F.col("__rows_per_key") == 1).drop("__rows_per_key")
+        message = F.concat(F.lit(f"{name}: key maps to two different rows: "), key_text(keys))
+        per = per.filter(F.when(F.col("__conflict"), F.raise_error(message)).isNull())
+    else:
+        per = per.filter(~F.col("__conflict"))
+    return _rows(per, lookup, keys)

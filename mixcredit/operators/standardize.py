@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mixcredit.config import CELL, DEFAULT_LABELS, IDS, STANDARD_COLUMNS, Labels
 from mixcredit.functions.columns import is_sales, is_traffic, null_safe_join
 from mixcredit.functions.dates import parse_mdy, parse_ymd
-from mixcredit.functions.sizing import broadcast_if_small
+from mixcredit.functions.sizing import broadcast_each_if_small, broadcast_if_small
 from mixcredit.operators import lookups
 from mixcredit.operators.calendar import prepare_calendar
 from mixcredit.operators.prune import filled_drivers, kept_driver_names
@@ -132,22 +132,23 @@ def standardize(
         )
         wide = wide.join(broadcast_if_small(rejected, bound=bound), "model_id", "left_anti")
 
-    # Each resolved lookup has at most as many rows as its input table, so the
-    # input's row count (read from Parquet metadata) bounds the broadcast.
-    wide = null_safe_join(wide, broadcast_if_small(pm, bound=product_map), PRODUCT_KEYS)
-    wide = null_safe_join(wide, broadcast_if_small(cal, bound=calendar), CALENDAR_KEYS)
-    wide = null_safe_join(wide, broadcast_if_small(rev, bound=revenue), REVENUE_KEYS)
+    # Each resolved lookup has at most as many rows as its input table (the
+    # kept drivers at most as many as the variable map), so the input tables'
+    # row counts bound the broadcasts; they are taken in one job.
+    kept = kept.withColumnRenamed("var", "variable")
+    pm, cal, rev, kept = broadcast_each_if_small(
+        [(pm, product_map), (cal, calendar), (rev, revenue), (kept, variable_map)]
+    )
+    wide = null_safe_join(wide, pm, PRODUCT_KEYS)
+    wide = null_safe_join(wide, cal, CALENDAR_KEYS)
+    wide = null_safe_join(wide, rev, REVENUE_KEYS)
     if cluster_by_cell:
         wide = wide.repartition(*CELL)
 
     ids = ["model_id", *IDS, "channel", "product", "season", "year", "mat",
            "sold_price", "net_price", "bumpup_factor"]
     long = unpivot_drivers(wide, ids, drivers)
-    long = long.join(
-        broadcast_if_small(kept.withColumnRenamed("var", "variable"), bound=variable_map),
-        ["model_id", "variable"],
-        "inner",
-    )
+    long = long.join(kept, ["model_id", "variable"], "inner")
     return valued(long, labels).select(*STANDARD_COLUMNS)
 
 
