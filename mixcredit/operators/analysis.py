@@ -132,13 +132,14 @@ def _weekly_units(detail: DataFrame, keys: list[str], labels: Labels) -> DataFra
     return sales_rows(detail, labels).groupBy(*keys, "week").agg(F.sum("decomp_unit_adjust").alias("units"))
 
 
-def rolling_contribution(detail: DataFrame, labels: Labels = DEFAULT_LABELS, weeks: int = 13) -> DataFrame:
-    """Each driver's attributed units over the trailing ``weeks`` weeks, by date."""
+def rolling_contribution(detail: DataFrame, labels: Labels = DEFAULT_LABELS, days: int = 84,
+                         name: str = "rolling_13w") -> DataFrame:
+    """Each driver's attributed units over weeks w with week - ``days`` < w <= week, by date."""
     keys = ["model_id", "channel", "Geogname", "variable"]
     units = _weekly_units(detail, keys, labels)
     day = F.datediff(F.col("week"), F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy(*keys).orderBy(day).rangeBetween(-(7 * weeks - 1), 0)
-    return units.select(*keys, "week", "units", F.sum("units").over(w).alias(f"rolling_{weeks}w"))
+    w = Window.partitionBy(*keys).orderBy(day).rangeBetween(-(days - 1), 0)
+    return units.select(*keys, "week", "units", F.sum("units").over(w).alias(name))
 
 
 def week_over_week_change(detail: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
