@@ -37,17 +37,20 @@ def _norm(v):
 
 
 def _key(row):
-    # Exact columns first, then floats rounded, so tiny float differences
-    # never reorder rows that agree on their other columns.
+    # Exact columns first, then floats rounded, so tiny float differences never
+    # reorder rows that agree on their other columns. Every column gives one
+    # entry to each part, whatever its value, so keys always compare.
     exact, approx = [], []
     for v in row:
         if isinstance(v, float):
+            exact.append((0, ""))
             approx.append((1, round(v, 4)))
         elif v is None:
             exact.append((0, ""))
             approx.append((0, 0.0))
         else:
             exact.append((2, str(v)))
+            approx.append((0, 0.0))
     return exact + approx
 
 

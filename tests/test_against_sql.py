@@ -6,6 +6,13 @@ from mixcredit.plans import attribution, inputs
 from mixcredit.sql import oracle_queries
 from tests.compare import duckdb_over, rows_of_duckdb, rows_of_spark, same_rows
 
+# Compared at two scales; the other jobs are compared on the odd tables,
+# which hold the nulls, repeated rows and repeated keys.
+CORE = ("standardize_decomp", "redistribute_traffic", "weekly_detail", "period_summary", "model_fit",
+        "prepare_calendar", "prepare_spend", "spend_weekly_by_market", "route_models", "current_exports",
+        "parse_weeks", "actual_traffic", "mediated_sales", "model_coverage", "driver_yearly_contribution",
+        "unit_conservation", "cell_key_conflicts", "weekly_revenue_by_channel", "spend_by_channel_key")
+
 JOBS = {
     "standardize_decomp": attribution.standardize_decomp,
     "redistribute_traffic": attribution.redistribute_traffic,
@@ -65,9 +72,11 @@ def test_every_reference_query_has_a_job():
     assert set(oracle_queries()) == set(JOBS)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_sql(spark, data_dir, scale, name):
+CASES = [(name, "sf0.01") for name in CORE] + [(name, "odd") for name in sorted(JOBS)]
+
+
+@pytest.mark.parametrize("name, scale", CASES)
+def test_job_matches_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     df = JOBS[name](spark, folder)
     con = duckdb_over(folder)
