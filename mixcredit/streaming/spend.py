@@ -9,7 +9,6 @@ rewrites the complete result table from the state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mixcredit.config import SPEND_KEYS, SPEND_MEASURES
 from mixcredit.functions.columns import sum0

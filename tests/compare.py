@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = ("decomp_sheet", "variable_map", "product_map", "revenue", "calendar", "spending")
 

@@ -8,9 +8,9 @@ from mixcredit.operators import analysis, checks, lookups
 from mixcredit.operators.calendar import prepare_calendar
 from mixcredit.operators.standardize import CALENDAR_KEYS, REVENUE_KEYS, lookup_conflicts, revenue_lookup
 from mixcredit.plans import attribution
-from mixcredit.sources.exports import current_exports, is_lock_file, latest_exports
+from mixcredit.sources.exports import is_lock_file, latest_exports
 from mixcredit.sources.tables import driver_columns
-from tests.golden import DECOMP_SCHEMA, DRIVERS, EXPORTED, MODEL, PATH, decomp_rows, frames
+from tests.golden import DECOMP_SCHEMA, DRIVERS, MODEL, decomp_rows, frames
 
 
 def _row(path, exported, prodkey, geogkey, week, actual):
