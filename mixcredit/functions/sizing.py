@@ -1,45 +1,89 @@
-"""Broadcast a join side only after its size has been checked."""
+"""Broadcast a join side only after its size has been checked.
+
+A side is broadcast when it has at most ``max_rows`` rows and at most
+``max_bytes`` bytes, both measured on the data rather than estimated from
+statistics. The rows are counted first, which for a plain Parquet scan costs
+only its file metadata; bytes are then measured only for sides under the row
+limit, so the check never reads more than ``max_rows`` rows of any side. A
+side over either limit is left to the planner as a shuffle join, which AQE
+can still turn into a broadcast at runtime once real sizes are known.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Sides up to this many rows are broadcast; larger ones are joined by a
-# shuffle, which AQE can still turn into a broadcast at runtime.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None
-) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes one row of ``df`` takes as a Spark row: a word per field plus
+    the header, and the bytes of every text, binary or nested value."""
+    size = F.lit(8 + 8 * len(df.schema.fields)).cast("long")
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(c), F.lit(0))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
+    return size
+
+
+def _tagged_union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-    ``bound`` is an optional frame known to have at least as many rows as
-    ``df`` (a lookup before its duplicates and conflicts are removed, say);
-    counting it instead is cheaper, since a plain Parquet scan is counted from
-    file metadata. Beyond the bound the frame is returned unchanged and the
-    planner picks a shuffle join.
-    """
-    probe = df if bound is None else bound
-    n = probe.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def measured_sizes(frames: list[DataFrame], max_rows: int) -> list[tuple[int, int | None]]:
+    """(rows, bytes) of each frame; rows capped at ``max_rows + 1`` and bytes
+    measured only for frames within ``max_rows`` (None for the others)."""
+    counts = _tagged_union(
+        [f.limit(max_rows + 1).select(F.lit(i).alias("__side")) for i, f in enumerate(frames)]
+    ).groupBy("__side").agg(F.count(F.lit(1)).alias("n"))
+    rows = {r["__side"]: r["n"] for r in counts.collect()}
+    small = [i for i in range(len(frames)) if rows.get(i, 0) <= max_rows]
+    sizes: dict[int, int] = {}
+    if small:
+        measured = _tagged_union(
+            [frames[i].select(F.lit(i).alias("__side"), row_bytes(frames[i]).alias("__bytes")) for i in small]
+        ).groupBy("__side").agg(F.sum("__bytes").alias("b"))
+        sizes = {r["__side"]: r["b"] or 0 for r in measured.collect()}
+    return [(rows.get(i, 0), sizes.get(i, 0) if i in small else None) for i in range(len(frames))]
 
 
 def broadcast_each_if_small(
-    sides: list[tuple[DataFrame, DataFrame]], max_rows: int = DEFAULT_BROADCAST_ROWS
+    sides: list[tuple[DataFrame, DataFrame]],
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> list[DataFrame]:
-    """``broadcast_if_small`` for several (side, bound) pairs, counted in one job.
+    """Hint a broadcast for each side within both limits, checked together.
 
-    Each bound is a frame with at least as many rows as its side. The bounds
-    are tagged, unioned and counted together, so checking four lookups costs
-    one small job instead of four.
+    Each pair is (side, bound): ``bound`` is a frame with at least as many
+    rows as the side and at least as many bytes per row, such as the lookup
+    table a side is cleaned from. Measuring the bound instead of the side
+    keeps the check to plain scans of the small tables, never the job that
+    produces the side. All bounds are counted in one job and measured in
+    one more.
     """
     if not sides:
         return []
-    tagged = None
-    for i, (_, bound) in enumerate(sides):
-        part = bound.select(F.lit(i).alias("__side"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["__side"]: r["n"] for r in tagged.groupBy("__side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, (df, _) in enumerate(sides)]
+    sizes = measured_sizes([bound for _, bound in sides], max_rows)
+    return [
+        F.broadcast(df) if b is not None and n <= max_rows and b <= max_bytes else df
+        for (df, _), (n, b) in zip(sides, sizes)
+    ]
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: DataFrame | None = None,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """``broadcast_each_if_small`` for one side; ``bound`` defaults to the side itself."""
+    return broadcast_each_if_small([(df, df if bound is None else bound)], max_rows, max_bytes)[0]

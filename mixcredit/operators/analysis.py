@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mixcredit.config import CELL, DEFAULT_LABELS, SUMMARY_SUMS, Labels
 from mixcredit.functions.columns import is_sales, null_safe_join, outside, sum0
+from mixcredit.functions.sizing import broadcast_if_small
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -69,8 +70,14 @@ def base_vs_incremental(detail: DataFrame, labels: Labels = DEFAULT_LABELS) -> D
     return g.withColumn("marketing_share", F.when(whole != 0, F.col("marketing_units") / whole))
 
 
-def mat_over_mat(summary: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
-    """Each driver's net revenue per annual period against the period before, per channel."""
+def mat_over_mat(summary: DataFrame, labels: Labels = DEFAULT_LABELS,
+                 calendar: DataFrame | None = None) -> DataFrame:
+    """Each driver's net revenue per annual period against the period before, per channel.
+
+    Period labels reach the summary from the calendar, so the calendar table
+    bounds their number; given it, the ordered labels are broadcast after
+    that bound is checked, otherwise the planner chooses the join.
+    """
     rows = summary.filter(
         (F.col("metric") == labels.sales_marker) & outside("var_map", labels.fit_and_residual_roles)
     )
@@ -78,7 +85,9 @@ def mat_over_mat(summary: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFra
     # The ordered period labels: one row per label, a handful per decade.
     periods = net.select("mat").filter(F.col("mat").isNotNull()).distinct()
     periods = periods.withColumn("prev_mat", F.lag("mat").over(Window.orderBy("mat")))
-    with_prev = net.join(F.broadcast(periods), "mat", "left")
+    if calendar is not None:
+        periods = broadcast_if_small(periods, bound=calendar.select("mat", F.col("mat").alias("prev_mat")))
+    with_prev = net.join(periods, "mat", "left")
     prev = net.select(
         "channel", "variable", F.col("mat").alias("prev_mat"), F.col("net").alias("prev_net")
     )

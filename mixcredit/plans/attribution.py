@@ -174,7 +174,7 @@ def base_vs_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def mat_over_mat(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's net revenue per annual period against the period before."""
-    return analysis.mat_over_mat(period_summary(spark, folder))
+    return analysis.mat_over_mat(period_summary(spark, folder), calendar=Tables(spark, folder).calendar)
 
 
 def top_drivers(spark: SparkSession, folder: str) -> DataFrame:
