@@ -2,11 +2,11 @@
 
 A side is broadcast when it has at most ``max_rows`` rows and at most
 ``max_bytes`` bytes, both measured on the data rather than estimated from
-statistics. The rows are counted first, which for a plain Parquet scan costs
-only its file metadata; bytes are then measured only for sides under the row
-limit, so the check never reads more than ``max_rows`` rows of any side. A
-side over either limit is left to the planner as a shuffle join, which AQE
-can still turn into a broadcast at runtime once real sizes are known.
+statistics. One job measures every side of a join plan together and reads
+at most ``max_rows + 1`` rows of each, so the check costs bounded work
+however large a side turns out to be. A side over either limit is left to
+the planner as a shuffle join, which AQE can still turn into a broadcast at
+runtime once real sizes are known.
 """
 
 from __future__ import annotations
@@ -40,20 +40,18 @@ def _tagged_union(parts: list[DataFrame]) -> DataFrame:
 
 
 def measured_sizes(frames: list[DataFrame], max_rows: int) -> list[tuple[int, int | None]]:
-    """(rows, bytes) of each frame; rows capped at ``max_rows + 1`` and bytes
-    measured only for frames within ``max_rows`` (None for the others)."""
-    counts = _tagged_union(
-        [f.limit(max_rows + 1).select(F.lit(i).alias("__side")) for i, f in enumerate(frames)]
-    ).groupBy("__side").agg(F.count(F.lit(1)).alias("n"))
-    rows = {r["__side"]: r["n"] for r in counts.collect()}
-    small = [i for i in range(len(frames)) if rows.get(i, 0) <= max_rows]
-    sizes: dict[int, int] = {}
-    if small:
-        measured = _tagged_union(
-            [frames[i].select(F.lit(i).alias("__side"), row_bytes(frames[i]).alias("__bytes")) for i in small]
-        ).groupBy("__side").agg(F.sum("__bytes").alias("b"))
-        sizes = {r["__side"]: r["b"] or 0 for r in measured.collect()}
-    return [(rows.get(i, 0), sizes.get(i, 0) if i in small else None) for i in range(len(frames))]
+    """(rows, bytes) of each frame, in one job that reads at most
+    ``max_rows + 1`` rows of each; bytes are None for frames over ``max_rows``."""
+    measured = _tagged_union(
+        [f.limit(max_rows + 1).select(F.lit(i).alias("__side"), row_bytes(f).alias("__bytes"))
+         for i, f in enumerate(frames)]
+    ).groupBy("__side").agg(F.count(F.lit(1)).alias("n"), F.sum("__bytes").alias("b"))
+    found = {r["__side"]: (r["n"], r["b"] or 0) for r in measured.collect()}
+    sizes = []
+    for i in range(len(frames)):
+        n, b = found.get(i, (0, 0))
+        sizes.append((n, b if n <= max_rows else None))
+    return sizes
 
 
 def broadcast_each_if_small(
@@ -67,8 +65,7 @@ def broadcast_each_if_small(
     rows as the side and at least as many bytes per row, such as the lookup
     table a side is cleaned from. Measuring the bound instead of the side
     keeps the check to plain scans of the small tables, never the job that
-    produces the side. All bounds are counted in one job and measured in
-    one more.
+    produces the side. All bounds are measured in one job.
     """
     if not sides:
         return []

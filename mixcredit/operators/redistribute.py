@@ -117,28 +117,29 @@ def redistribute(
         std = std.repartition(*CELL)
     rows = with_kinds(std, labels).sortWithinPartitions(*CELL, "variable")
 
+    # With at most one Actual traffic row per cell, the cell's observed
+    # traffic is its traffic series' observed traffic.
+    actual_window = cell if on_conflict != "keep" else Window.partitionBy(*SERIES, _KIND)
+    totals = [
+        F.sum(F.when(traffic & (role == labels.actual_role), F.coalesce(bump, zero)))
+        .over(actual_window)
+        .alias("__actual_weekly"),
+        F.sum(F.when(sales & (role == labels.mediator_role), F.coalesce(bump, zero)))
+        .over(cell)
+        .alias("__traffic_weekly"),
+    ]
     if on_conflict != "keep":
-        rows = rows.withColumn("__bad", cell_conflict(labels))
+        # The flag and the totals share one pass over each cell. A flagged
+        # cell is dropped whole, so the totals of the cells kept are the same
+        # as if they were taken after the filter.
+        rows = rows.select("*", cell_conflict(labels).alias("__bad"), *totals)
         bad = F.col("__bad")
         if on_conflict == "error":
             rows = rows.filter(F.when(bad, F.raise_error(_conflict_text())).isNull())
         else:
             rows = rows.filter(~bad)
-        # With at most one Actual traffic row per cell, the cell's observed
-        # traffic is its traffic series' observed traffic.
-        actual_window = cell
     else:
-        actual_window = Window.partitionBy(*SERIES, _KIND)
-
-    rows = rows.select(
-        "*",
-        F.sum(F.when(traffic & (role == labels.actual_role), F.coalesce(bump, zero)))
-        .over(actual_window)
-        .alias("__actual_weekly"),
-        F.sum(F.when(sales & (role == labels.mediator_role), F.coalesce(bump, zero)))
-        .over(cell)
-        .alias("__traffic_weekly"),
-    )
+        rows = rows.select("*", *totals)
     rows = rows.withColumn("__contri", F.when(traffic, F.try_divide(bump, F.col("__actual_weekly"))))
     rows = rows.withColumn(
         "__unit", F.when(traffic & marketing, F.col("__traffic_weekly") * F.col("__contri"))
