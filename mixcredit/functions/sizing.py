@@ -76,6 +76,17 @@ def broadcast_each_if_small(
     ]
 
 
+def fits_broadcast(
+    df: DataFrame,
+    bound: DataFrame | None = None,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """Whether ``df`` (measured through ``bound`` when given) is within both limits."""
+    [(n, b)] = measured_sizes([df if bound is None else bound], max_rows)
+    return b is not None and n <= max_rows and b <= max_bytes
+
+
 def broadcast_if_small(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -47,3 +47,23 @@ def test_spend_meets_contributions_without_shuffling_them_by_key(spark, data_dir
     plan = _plan(attached)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_spend_join_without_broadcast_gives_the_same_rows(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    redistributed = redistributed_table(t)
+    weekly = spend.prepare_spend(t.spending)
+    levels = ("var_chn1", "var_chn4")
+    broadcast = rows_of_spark(spend.attach_spend(redistributed, weekly, levels))
+    # Keep the planner from broadcasting the small side on its own.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = spend.attach_spend(redistributed, weekly, levels, broadcast_rows=0)
+        plan = _plan(shuffled)
+        shuffled_rows = rows_of_spark(shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert redistributed.filter(F.col("var_key").isNull()).count() > 0
+    assert same_rows(shuffled_rows, broadcast) is None
