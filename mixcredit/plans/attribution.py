@@ -273,6 +273,11 @@ def attach_spend(spark: SparkSession, folder: str) -> DataFrame:
     return spend.attach_spend(redistributed, weekly, DEFAULT_LABELS.spend_key_levels)
 
 
+def spend_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each model's keyed contributions that find spend, at each key level."""
+    return spend.spend_key_coverage(attach_spend(spark, folder))
+
+
 def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Spend no contribution row receives, at each of the four key levels."""
     t = Tables(spark, folder)

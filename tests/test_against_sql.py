@@ -52,6 +52,7 @@ JOBS = {
     "rolling_contribution": attribution.rolling_contribution,
     "contributions_by_spend_key": attribution.contributions_by_spend_key,
     "attach_spend": attribution.attach_spend,
+    "spend_key_coverage": attribution.spend_key_coverage,
     "unmatched_spend": attribution.unmatched_spend,
     "spend_effectiveness": attribution.spend_effectiveness,
     "cost_per_unit": attribution.cost_per_unit,
