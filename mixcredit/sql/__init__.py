@@ -1,9 +1,9 @@
 """Reference SQL of the jobs, for DuckDB over the same tables.
 
 The SQL states what each job returns independently of the Spark code: it is
-written with joins where Spark uses windows, as the original attribution
-script does, so tests can compare the two. Tables are read as views named
-after the tables.
+written with grouped totals joined back where Spark uses windows, so tests
+compare two different formulations. Tables are read as views named after the
+tables.
 """
 
 from mixcredit.sql.reference import REFERENCE_SQL
