@@ -31,9 +31,9 @@ TOPICS = {
 
 # Shares of tokens; what is left over goes to all other values together.
 TARGETS = {
-    "source": {"src0": 0.25},
-    "lang": {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.18},
-    "topic": {"legal": 0.05, "contact": 0.05},
+    "source": {"src0": 0.15},
+    "lang": {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11},
+    "topic": {"legal": 0.03, "contact": 0.02},
 }
 
 
@@ -59,13 +59,12 @@ def _rest_filled(targets: dict[str, float], present: set[str]) -> dict[str, floa
 def rake(cells: DataFrame, targets: dict[str, dict[str, float]]) -> dict[str, dict[str, float]]:
     """Factor of each group of each marginal; a cell's weight is the product of
     its groups' factors. ``cells`` has a column per marginal and ``tokens``."""
-    weight = lambda: F.col("tokens") * F.expr("1D") if not factors else _product(F.col("tokens").cast("double"), factors)
     factors: dict[str, dict[str, float]] = {}
     wanted: dict[str, dict[str, float]] = {}
     for _ in range(ROUNDS):
         worst = 0.0
         for name, shares in targets.items():
-            sums = {r[0]: r[1] for r in cells.groupBy(name).agg(F.sum(weight())).collect() if r[1]}
+            sums = {r[0]: r[1] for r in cells.groupBy(name).agg(F.sum(_product(F.col("tokens").cast("double"), factors))).collect() if r[1]}
             if not sums:
                 return {name: {REST: 1.0} for name in targets}
             total = sum(sums.values())
