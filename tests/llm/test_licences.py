@@ -1,5 +1,3 @@
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
