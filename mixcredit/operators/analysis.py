@@ -70,28 +70,26 @@ def base_vs_incremental(detail: DataFrame, labels: Labels = DEFAULT_LABELS) -> D
     return g.withColumn("marketing_share", F.when(whole != 0, F.col("marketing_units") / whole))
 
 
-def mat_over_mat(summary: DataFrame, labels: Labels = DEFAULT_LABELS,
-                 calendar: DataFrame | None = None) -> DataFrame:
+def mat_over_mat(summary: DataFrame, calendar: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     """Each driver's net revenue per annual period against the period before, per channel.
 
-    Period labels reach the summary from the calendar, so the calendar table
-    bounds their number; given it, the ordered labels are broadcast after
-    that bound is checked, otherwise the planner chooses the join.
+    Periods and their order come from the calendar. A driver without revenue in
+    the period just before has no previous revenue, and neither have rows
+    without a period.
     """
     rows = summary.filter(
         (F.col("metric") == labels.sales_marker) & outside("var_map", labels.fit_and_residual_roles)
     )
     net = rows.groupBy("channel", "variable", "mat").agg(F.sum("decomp_NetRevenue_adjust").alias("net"))
     # The ordered period labels: one row per label, a handful per decade.
-    periods = net.select("mat").filter(F.col("mat").isNotNull()).distinct()
+    periods = calendar.select("mat").filter(F.col("mat").isNotNull()).distinct()
     periods = periods.withColumn("prev_mat", F.lag("mat").over(Window.orderBy("mat")))
-    if calendar is not None:
-        periods = broadcast_if_small(periods, bound=calendar.select("mat", F.col("mat").alias("prev_mat")))
-    with_prev = net.join(periods, "mat", "left")
-    prev = net.select(
-        "channel", "variable", F.col("mat").alias("prev_mat"), F.col("net").alias("prev_net")
-    )
-    out = null_safe_join(with_prev, prev, ["channel", "variable", "prev_mat"], "left")
+    periods = broadcast_if_small(periods, bound=calendar.select("mat", F.col("mat").alias("prev_mat")))
+    # The row before counts only if it is of the period just before; rows
+    # without a period come first and are never one.
+    before = Window.partitionBy("channel", "variable").orderBy("mat")
+    follows = F.lag("mat").over(before) == F.col("prev_mat")
+    out = net.join(periods, "mat", "left").withColumn("prev_net", F.when(follows, F.lag("net").over(before)))
     return out.select(
         "channel", "variable", "mat", "net", "prev_net", (F.col("net") - F.col("prev_net")).alias("change")
     )

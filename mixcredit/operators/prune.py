@@ -35,7 +35,7 @@ def driver_fill(current: DataFrame, drivers: list[str]) -> DataFrame:
             for c in drivers
         ]
     )
-    return flags.unpivot(["model_id"], drivers, "variable", "filled")
+    return flags.unpivot(["model_id"], [F.col(f"`{c}`") for c in drivers], "variable", "filled")
 
 
 def empty_driver_columns(current: DataFrame, drivers: list[str]) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mixcredit.config import DEFAULT_LABELS, Labels
 from mixcredit.functions.columns import sum0
-from mixcredit.operators import analysis, checks, lookups, spend, steps
+from mixcredit.operators import analysis, checks, spend, steps
 from mixcredit.operators.calendar import prepare_calendar as calendar_dimension
-from mixcredit.operators.standardize import REVENUE_KEYS, revenue_lookup
+from mixcredit.operators.standardize import revenue_lookup
 from mixcredit.operators.redistribute import redistribute
 from mixcredit.operators.reports import model_fit as fit_report
 from mixcredit.operators.reports import period_summary as summary_report
@@ -122,8 +122,7 @@ def cell_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def missing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Standard sales rows without a price row, per model, channel and geography."""
     t = Tables(spark, folder)
-    rev = lookups.resolve(revenue_lookup(t.revenue), REVENUE_KEYS, "revenue", "quarantine")
-    return steps.missing_prices(standard_table(t), rev)
+    return steps.missing_prices(standard_table(t), revenue_lookup(t.revenue))
 
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +173,7 @@ def base_vs_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def mat_over_mat(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's net revenue per annual period against the period before."""
-    return analysis.mat_over_mat(period_summary(spark, folder), calendar=Tables(spark, folder).calendar)
+    return analysis.mat_over_mat(period_summary(spark, folder), Tables(spark, folder).calendar)
 
 
 def top_drivers(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from mixcredit.operators.calendar import prepare_calendar
 from mixcredit.operators.prune import empty_driver_columns as empty_columns
 from mixcredit.operators.standardize import (
     CALENDAR_KEYS,
-    REVENUE_KEYS,
     lookup_conflicts,
     revenue_lookup,
 )
@@ -95,7 +94,7 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     non_lock = decomp.filter(~is_lock_file("source_path"))
     latest = broadcast_if_small(latest_exports(decomp))
     current_all = non_lock.join(latest, ["model_id", "exported_at"], "left_semi")
-    rev = lookups.resolve(revenue_lookup(t.revenue), REVENUE_KEYS, "revenue", "quarantine")
+    rev = revenue_lookup(t.revenue)
     cal = lookups.resolve(prepare_calendar(t.calendar), CALENDAR_KEYS, "calendar", "quarantine")
     conflicts = lookup_conflicts(t.variable_map, t.product_map, t.calendar, t.revenue)
     return checks.validate_inputs(

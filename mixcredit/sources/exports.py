@@ -48,10 +48,12 @@ def current_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataF
     repeated rows before they leave the map side.
     """
     latest = broadcast_if_small(latest_exports(decomp, labels))
+    # Driver names may hold dots.
+    columns = [f"`{c}`" for c in decomp.columns]
     return (
         decomp.filter(~is_lock_file("source_path", labels))
         .join(latest, ["model_id", "exported_at"], "left_semi")
-        .select(*decomp.columns)
+        .select(*columns)
         .dropDuplicates()
     )
 

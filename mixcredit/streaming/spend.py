@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from mixcredit.config import SPEND_KEYS, SPEND_MEASURES
 from mixcredit.functions.columns import sum0
 from mixcredit.operators.spend import parsed_spend_lines
-from mixcredit.sources.tables import SPENDING, typed
+from mixcredit.sources.tables import SPENDING, table_path, typed
 
 
 def spend_totals(lines: DataFrame) -> DataFrame:
     return parsed_spend_lines(lines).groupBy(*SPEND_KEYS).agg(*[sum0(c).alias(c) for c in SPEND_MEASURES])
 
 
-def start(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1, glob: str = "*.parquet"):
-    """Start the stream over the spend files in folder ``source`` whose names match ``glob``."""
-    raw_schema = spark.read.option("pathGlobFilter", glob).parquet(source).schema
-    stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", glob).parquet(source)
+def start(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1):
+    """Start the stream over the spend files of ``source``, a folder or one file."""
+    raw_schema = spark.read.parquet(source).schema
+    stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     totals = spend_totals(typed(stream, SPENDING))
 
     def publish(df: DataFrame, batch_id: int) -> None:
@@ -33,9 +33,8 @@ def start(spark: SparkSession, source: str, out: str, max_files_per_trigger: int
             .foreachBatch(publish).trigger(availableNow=True).start())
 
 
-def run(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1,
-        glob: str = "*.parquet") -> DataFrame:
-    start(spark, source, out, max_files_per_trigger, glob).awaitTermination()
+def run(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+    start(spark, source, out, max_files_per_trigger).awaitTermination()
     return spark.read.parquet(f"{out}/totals")
 
 
@@ -44,5 +43,5 @@ def stream_spend_totals(spark: SparkSession, folder: str, out: str | None = None
     from mixcredit.sources.workdir import new_run_folder
 
     out = out or new_run_folder(spark, "stream_spend")
-    totals = run(spark, folder, out, glob=f"{SPENDING}.parquet")
+    totals = run(spark, table_path(folder, SPENDING), out)
     return totals.select("mkt", "variable_key", "week", "actual_spending_rmb")

@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from mixcredit.operators import analysis, checks, lookups
+from mixcredit.operators import analysis, checks, lookups, steps
 from mixcredit.operators.calendar import prepare_calendar
-from mixcredit.operators.standardize import CALENDAR_KEYS, REVENUE_KEYS, lookup_conflicts, revenue_lookup
+from mixcredit.operators.prune import driver_fill
+from mixcredit.operators.standardize import CALENDAR_KEYS, lookup_conflicts, revenue_lookup
 from mixcredit.plans import attribution
 from mixcredit.sources.exports import is_lock_file, latest_exports
 from mixcredit.sources.tables import driver_columns
@@ -53,15 +54,16 @@ def test_validate_inputs_by_hand(spark):
         [(MODEL, "chn1", "North", "Q1", "2020/1/6", 11.0, 9.0, 2.0)], f["revenue"].schema))
     non_lock = decomp.filter(~is_lock_file("source_path"))
     current_all = non_lock.join(latest_exports(decomp), ["model_id", "exported_at"], "left_semi")
-    rev = lookups.resolve(revenue_lookup(revenue), REVENUE_KEYS, "revenue", "quarantine")
+    rev = revenue_lookup(revenue)
     cal = lookups.resolve(prepare_calendar(f["calendar"]), CALENDAR_KEYS, "calendar", "quarantine")
     conflicts = lookup_conflicts(f["variable_map"], f["product_map"], f["calendar"], revenue)
     out = checks.validate_inputs(decomp, current_all, driver_columns(decomp), f["variable_map"],
                                  f["product_map"], rev, cal, conflicts).collect()
     assert len(out) == 1
     r = out[0].asDict()
+    # The total row has no product entry; the key with two revenue rows is priced.
     assert r == dict(model_id=MODEL, dup_rows=1, bad_week=1, total_rows=1, unmapped_vars=1,
-                     unpriced_rows=1, neither_rows=0, lookup_conflicts=1)
+                     unpriced_rows=0, neither_rows=1, lookup_conflicts=1)
 
 
 def test_approximate_share_quantiles_are_within_rank_error(spark, data_dir):
@@ -92,3 +94,27 @@ def test_approximate_distinct_series_within_five_percent(spark, data_dir):
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n, k
+
+
+def test_previous_period_by_hand(spark):
+    rows = [("tv", "MAT2019", 5.0), ("tv", "MAT2020", 7.0), ("tv", None, 100.0), ("ott", "MAT2019", 1.0), ("ott", "MAT2021", 4.0), ("ott", None, 9.0)]
+    summary = spark.createDataFrame([("chn1", v, m, n, "Sales Unit", "TV") for v, m, n in rows],
+                                    "channel string, variable string, mat string, decomp_NetRevenue_adjust double, metric string, var_map string")
+    calendar = spark.createDataFrame([("MAT2020",), ("MAT2019",), ("MAT2021",), (None,), ("MAT2021",)], "mat string")
+    got = {(r["variable"], r["mat"]): (r["prev_net"], r["change"]) for r in analysis.mat_over_mat(summary, calendar).collect()}
+    assert got == {("tv", "MAT2019"): (None, None), ("tv", "MAT2020"): (5.0, 2.0), ("tv", None): (None, None),
+                   ("ott", "MAT2019"): (None, None), ("ott", "MAT2021"): (None, None), ("ott", None): (None, None)}
+
+
+def test_a_revenue_key_with_two_rows_is_not_a_missing_price(spark):
+    row = ("m", "chn1", "Q1", dt.date(2020, 1, 6), "North")
+    std = spark.createDataFrame([(*row, "Sales Unit"), ("m", "chn1", "Q1", dt.date(2020, 1, 13), "North", "Sales Unit")],
+                                "model_id string, channel string, season string, week date, Geogname string, product string")
+    revenue = spark.createDataFrame([(*row, 1.0), (*row, 2.0)], "model_id string, channel string, season string, week date, Geogname string, sold_price double")
+    assert [tuple(r) for r in steps.missing_prices(std, revenue).collect()] == [("m", "chn1", "North", 1, 1)]
+
+
+def test_driver_names_may_hold_dots(spark):
+    wide = spark.createDataFrame([("m", 1.0, None), ("m", 2.0, float("nan"))], "model_id string, `tv.GRP` double, `a.b` double")
+    got = {(r["variable"], r["filled"]) for r in driver_fill(wide, ["tv.GRP", "a.b"]).collect()}
+    assert got == {("tv.GRP", True), ("a.b", None)}

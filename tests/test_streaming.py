@@ -56,3 +56,15 @@ def test_spend_stream_restarts_without_double_counting(spark, data_dir, tmp_path
     totals = spend.run(spark, source, out)
     expected = prepare_spend(lines)
     assert same_rows(rows_of_spark(totals.select(*expected.columns)), rows_of_spark(expected)) is None
+
+
+def test_streams_read_tables_of_many_part_files(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    for name in ("decomp_sheet", "spending", "variable_map", "product_map", "revenue", "calendar"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    totals = spend.stream_spend_totals(spark, str(tmp_path), str(tmp_path / "spend"))
+    expected = prepare_spend(Tables(spark, folder).spending).select(*totals.columns)
+    assert same_rows(rows_of_spark(totals), rows_of_spark(expected)) is None
+    counts = exports.stream_standardize_exports(spark, str(tmp_path), str(tmp_path / "exports"))
+    expected = standard_table(Tables(spark, folder)).groupBy("model_id").count()
+    assert dict(tuple(r) for r in counts.collect()) == dict(tuple(r) for r in expected.collect())
