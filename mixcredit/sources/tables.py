@@ -130,6 +130,12 @@ def typed_decomp(df: DataFrame) -> DataFrame:
     )
 
 
+def stream_pattern(folder: str, name: str) -> str:
+    """A table's path for streams, which take a single file only by pattern; it
+    finds a table stored as a folder of part files as well."""
+    return table_path(folder, f"{{{name}}}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     if name == DECOMP:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mixcredit.config import SPEND_KEYS, SPEND_MEASURES
 from mixcredit.functions.columns import sum0
 from mixcredit.operators.spend import parsed_spend_lines
-from mixcredit.sources.tables import SPENDING, table_path, typed
+from mixcredit.sources.tables import SPENDING, stream_pattern, typed
 
 
 def spend_totals(lines: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def spend_totals(lines: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1):
-    """Start the stream over the spend files of ``source``, a folder or one file."""
+    """Start the stream over the spend files of ``source``, a folder or a pattern."""
     raw_schema = spark.read.parquet(source).schema
     stream = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     totals = spend_totals(typed(stream, SPENDING))
@@ -43,5 +43,5 @@ def stream_spend_totals(spark: SparkSession, folder: str, out: str | None = None
     from mixcredit.sources.workdir import new_run_folder
 
     out = out or new_run_folder(spark, "stream_spend")
-    totals = run(spark, table_path(folder, SPENDING), out)
+    totals = run(spark, stream_pattern(folder, SPENDING), out)
     return totals.select("mkt", "variable_key", "week", "actual_spending_rmb")
