@@ -213,3 +213,30 @@ def approx_distinct_series(std: DataFrame, labels: Labels = DEFAULT_LABELS, rsd:
     rows = std.withColumn("kind", kind).filter(F.col("kind").isNotNull())
     series = F.struct("model_id", "prodkey", "geogkey", "week")
     return rows.groupBy("channel", "kind").agg(F.approx_count_distinct(series, rsd).alias("series"))
+
+
+def refresh_impact(new: DataFrame, old: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Units and net revenue credited to each driver by two exports of a model.
+
+    Both are redistributed tables. Only products, geographies and weeks with
+    sales rows in both are compared.
+    """
+    cell = ["model_id", "prodkey", "geogkey", "Geogname", "week"]
+    measures = {"units": "decomp_unit_adjust", "revenue": "decomp_NetRevenue_adjust"}
+
+    def side(df: DataFrame, is_new: bool) -> DataFrame:
+        rows = df.where(is_sales("product", labels.sales_marker))
+        return rows.select(*cell, "variable", *measures.values(), F.lit(is_new).alias("is_new"))
+
+    both = side(new, True).unionByName(side(old, False))
+    is_new = F.col("is_new")
+    sums = both.groupBy(*cell, "variable").agg(
+        *[sum0(F.when(is_new == (age == "new"), F.col(c))).alias(f"{age}_{name}") for age in ("old", "new") for name, c in measures.items()],
+        F.bool_or(is_new).alias("in_new"), F.bool_or(~is_new).alias("in_old"),
+    )
+    # A cell holds one row per driver by now.
+    over = Window.partitionBy(*cell)
+    sums = sums.select("*", (F.bool_or("in_new").over(over) & F.bool_or("in_old").over(over)).alias("covered")).where("covered")
+    out = sums.groupBy("model_id", "variable").agg(*[F.sum(c).alias(c) for c in ("old_units", "new_units", "old_revenue", "new_revenue")])
+    return out.select("model_id", "variable", "old_units", "new_units", (F.col("new_units") - F.col("old_units")).alias("unit_change"),
+                      "old_revenue", "new_revenue")

@@ -15,7 +15,7 @@ from mixcredit.operators.reports import model_fit as fit_report
 from mixcredit.operators.reports import period_summary as summary_report
 from mixcredit.operators.reports import weekly_detail as detail_report
 from mixcredit.operators.standardize import standardize
-from mixcredit.sources.exports import current_exports
+from mixcredit.sources.exports import current_exports, two_latest_exports
 from mixcredit.sources.tables import Tables
 
 
@@ -125,6 +125,21 @@ def missing_prices(spark: SparkSession, folder: str) -> DataFrame:
     return steps.missing_prices(standard_table(t), revenue_lookup(t.revenue))
 
 
+def prediction_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Product weeks whose driver contributions don't add up to the prediction."""
+    return checks.prediction_gaps(standard_table(Tables(spark, folder), cluster_by_cell=False))
+
+
+def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How each model's newest export changed what its drivers are credited with."""
+    t = Tables(spark, folder)
+    new, old = (
+        redistribute(standardize(rows, t.variable_map, t.product_map, t.calendar, t.revenue))
+        for rows in two_latest_exports(t.decomp)
+    )
+    return analysis.refresh_impact(new, old)
+
+
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks, geographies, products and drivers each model covers."""
     return checks.model_coverage(standard_table(Tables(spark, folder)))
@@ -285,6 +300,12 @@ def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
     return _each_level(lambda level: spend.unmatched_spend(contributions, weekly, level))
 
 
+def allocate_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly spend split over the products and geographies it supports, adding up to the amount spent."""
+    t = Tables(spark, folder)
+    return spend.allocate_spend(redistributed_table(t), spend.prepare_spend(t.spending))
+
+
 def spend_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed revenue per unit of media spend per market, spend key and year."""
     t = Tables(spark, folder)

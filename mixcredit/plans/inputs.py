@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mixcredit.config import IDS
-from mixcredit.functions.sizing import broadcast_if_small
 from mixcredit.operators import checks, lookups
 from mixcredit.operators.calendar import prepare_calendar
 from mixcredit.operators.prune import empty_driver_columns as empty_columns
@@ -16,7 +17,6 @@ from mixcredit.operators.standardize import (
 )
 from mixcredit.operators.unpivot import unpivot_drivers as unpivot
 from mixcredit.sources import exports
-from mixcredit.sources.exports import is_lock_file, latest_exports
 from mixcredit.sources.tables import Tables, driver_columns
 
 
@@ -30,6 +30,19 @@ def current_exports(spark: SparkSession, folder: str) -> DataFrame:
     return exports.current_exports(Tables(spark, folder).decomp)
 
 
+def route_by_path_pattern(spark: SparkSession, folder: str, patterns: dict[str, str] | None = None) -> DataFrame:
+    """The file each pattern finds by its full path; by default one pattern per model, its id."""
+    decomp = Tables(spark, folder).decomp
+    if patterns is None:
+        patterns = {r["model_id"]: re.escape(r["model_id"]) for r in decomp.select("model_id").distinct().collect()}
+    return exports.route_by_pattern(decomp, patterns)
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks missing inside each product's weekly series per geography."""
+    return checks.series_gaps(exports.current_rows(Tables(spark, folder).decomp))
+
+
 def unpivot_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Every driver column of the current rows as one long row per row and driver."""
     decomp = Tables(spark, folder).decomp
@@ -91,9 +104,7 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Per model, counts of the input problems standardization drops, quarantines or rejects."""
     t = Tables(spark, folder)
     decomp = t.decomp
-    non_lock = decomp.filter(~is_lock_file("source_path"))
-    latest = broadcast_if_small(latest_exports(decomp))
-    current_all = non_lock.join(latest, ["model_id", "exported_at"], "left_semi")
+    current_all = exports.current_rows(decomp)
     rev = revenue_lookup(t.revenue)
     cal = lookups.resolve(prepare_calendar(t.calendar), CALENDAR_KEYS, "calendar", "quarantine")
     conflicts = lookup_conflicts(t.variable_map, t.product_map, t.calendar, t.revenue)

@@ -39,6 +39,12 @@ def latest_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFr
     )
 
 
+def current_rows(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Rows of each model's latest non-lock export, repeats included."""
+    latest = broadcast_if_small(latest_exports(decomp, labels))
+    return decomp.filter(~is_lock_file("source_path", labels)).join(latest, ["model_id", "exported_at"], "left_semi")
+
+
 def current_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     """Rows of each model's latest non-lock export, exact repeats once.
 
@@ -47,14 +53,43 @@ def current_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataF
     shuffle is the exact-duplicate removal, whose partial aggregation collapses
     repeated rows before they leave the map side.
     """
-    latest = broadcast_if_small(latest_exports(decomp, labels))
     # Driver names may hold dots.
+    return current_rows(decomp, labels).select(*[f"`{c}`" for c in decomp.columns]).dropDuplicates()
+
+
+def two_latest_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows of each model's latest export, and of the one before it,
+    for models that have both."""
+    exported = decomp.filter(~is_lock_file("source_path", labels))
+    times = exported.groupBy("model_id").agg(F.max("exported_at").alias("new"))
+    times = broadcast_if_small(times)
+    earlier = exported.select("model_id", "exported_at").join(times, "model_id").where("exported_at < new")
+    pairs = broadcast_if_small(earlier.groupBy("model_id", "new").agg(F.max("exported_at").alias("old")))
     columns = [f"`{c}`" for c in decomp.columns]
-    return (
-        decomp.filter(~is_lock_file("source_path", labels))
-        .join(latest, ["model_id", "exported_at"], "left_semi")
-        .select(*columns)
-        .dropDuplicates()
+
+    def rows(which: str) -> DataFrame:
+        times = pairs.select("model_id", F.col(which).alias("exported_at"))
+        return exported.join(times, ["model_id", "exported_at"], "left_semi").select(*columns).dropDuplicates()
+
+    return rows("new"), rows("old")
+
+
+def route_by_pattern(decomp: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """For each named regular expression, the one file whose path it is found in.
+
+    ``status`` is 'one', 'none' or 'several'; ``source_path`` is null unless it
+    is 'one'. Lock files don't count, and a file may match several patterns.
+    """
+    given = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(p).alias("pattern")) for n, p in patterns.items()])
+    given = given.cast("array<struct<name:string,pattern:string>>")
+    files = decomp.select("source_path").distinct().where(~is_lock_file("source_path"))
+    found = files.select("source_path", F.explode(F.filter(given, lambda p: F.regexp_like("source_path", p["pattern"]))).alias("p"))
+    found = found.groupBy("p.name").agg(F.count(F.lit(1)).alias("n"), F.min("source_path").alias("path"))
+    names = decomp.sparkSession.createDataFrame([(n,) for n in patterns], "name string")
+    files = F.coalesce("n", F.lit(0)).cast("bigint")
+    return names.join(found, "name", "left").select(
+        "name", files.alias("files"), F.when(files == 0, "none").when(files == 1, "one").otherwise("several").alias("status"),
+        F.when(files == 1, F.col("path")).alias("source_path"),
     )
 
 

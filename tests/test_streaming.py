@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mixcredit.operators.spend import prepare_spend
 from mixcredit.plans.attribution import standard_table
+from mixcredit.sources.model_tables import read_models
 from mixcredit.sources.tables import Tables
 from mixcredit.streaming import exports, spend
 from tests.compare import rows_of_spark, same_rows
@@ -37,7 +38,7 @@ def test_stream_of_exports_matches_batch_even_when_older_export_arrives_late(spa
     _write_files([decomp.filter(F.col("source_path") == p) for p, _ in paths], source)
     out = str(tmp_path / "out")
     counts = exports.run(spark, source, t, out)
-    got = spark.read.parquet(f"{out}/standard")
+    got = read_models(spark, f"{out}/standard")
     expected = standard_table(Tables(spark, folder)).filter(F.col("model_id").isin(chosen))
     assert {r["model_id"]: r["rows"] for r in counts.collect()} == {
         r["model_id"]: r["count"] for r in expected.groupBy("model_id").count().collect()}
