@@ -22,18 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mixcredit.llm.frames import SpanHashes, mixed, text_batches
+from mixcredit.llm.frames import SpanHashes, mixed, segments, text_batches
 
 POWER = 1.5
 DRAW = np.uint64(0x9E3779B97F4A7C15)
 
 
-def segments(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all ranges, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class Pieces:
     """A vocabulary's pieces, with a space in place of its space mark."""
 
@@ -59,6 +53,7 @@ class Pieces:
         self.keys, self.ids, self.weights = keys[order], np.array([k[1] for k in known])[order], np.array([k[2] for k in known])[order]
         self.buckets = np.searchsorted(self.keys, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
         self.buckets = np.append(self.buckets, np.int32(len(self.keys)))
+        self.fullest = int(np.diff(self.buckets).max())
         self.flat = np.frombuffer(b"".join(self.bytes), np.uint8)
         self.sizes = np.array([len(b) for b in self.bytes])
         self.begins = np.cumsum(self.sizes) - self.sizes
@@ -67,8 +62,10 @@ class Pieces:
         """Which of the hashes are pieces, and where these stand in ``ids``."""
         bucket = (keys >> np.uint64(44)).astype(np.int64)
         maybe = np.flatnonzero(self.buckets[bucket] < self.buckets[bucket + 1])
-        place = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
-        hit = self.keys[place] == keys[maybe]
+        keys, place = keys[maybe], self.buckets[bucket[maybe]]
+        for _ in range(self.fullest - 1):
+            place = np.where(self.keys[place] < keys, np.minimum(place + 1, len(self.keys) - 1), place)
+        hit = self.keys[place] == keys
         return maybe[hit], place[hit]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -89,47 +86,52 @@ class Lattice:
         lengths = np.array([len(w) for w in words], np.int64)
         ends = np.cumsum(lengths)
         points = code_points("".join(words))
-        spans, at = SpanHashes(points), np.arange(len(points))
+        spans, start = SpanHashes(points), np.arange(len(points))
         word = np.repeat(np.arange(len(words)), lengths)
-        left, node = ends[word] - at, at + word
-        found = []
+        left = ends[word] - start
+        firsts, places, bare = [], [], start[:0]
         for n in range(1, min(pieces.longest, int(lengths.max(initial=0))) + 1):
-            start = at[left >= n]
+            start = start[left[start] >= n]
             hit, place = pieces.find(spans(start, start + n))
-            first = start[hit]
-            found.append((node[first], pieces.ids[place], pieces.weights[place], np.full(len(first), n), first))
-            if n == 1:  # characters without a piece: minus their code point less one stands for their bytes
+            firsts.append(start[hit])
+            places.append(place)
+            if n == 1:
                 bare = np.delete(start, hit)
-                found.append((node[bare], -points[bare].astype(np.int64), np.full(len(bare), -20.0), np.ones(len(bare), np.int64), bare))
-        if not found:
-            found = [(at, at, np.empty(0), at, at)]
-        source, piece, weight, size, first = (np.concatenate([f[i] for f in found]) for i in range(5))
-        target, depth = source + size, first + size - (ends - lengths)[word[first]]
+        # Characters without a piece: minus their code point less one stands for their bytes.
+        first = np.concatenate([*firsts, bare])
+        size = np.repeat(np.r_[np.arange(len(firsts)) + 1, 1], [*map(len, firsts), len(bare)])
+        place = np.concatenate([*places, bare[:0]]).astype(np.int64)
+        piece = np.r_[pieces.ids[place], -points[bare].astype(np.int64)]
+        weight = np.r_[pieces.weights[place], np.full(len(bare), -20.0)]
         # An edge's target and size make it unique, so its rank never depends on other words.
-        unique = target * (pieces.longest + 1) + size
-        order = np.argsort(depth * (unique.max(initial=0) + 1) + unique)
-        source, target, piece, weight, depth, unique = (x[order] for x in (source, target, piece, weight, depth, unique))
+        target = first + word[first] + size
+        order = np.argsort(target * (pieces.longest + 1) + size, kind="stable")
+        first, size, target, weight, self.piece = first[order], size[order], target[order], weight[order], piece[order]
+        self.source = target - size
+        depth = first + size - (ends - lengths)[word[first]]
+        deepest = int(depth.max(initial=0))
+        by_depth = np.argsort(depth.astype(np.uint16 if deepest < 1 << 16 else np.int64), kind="stable")
+        steps = np.r_[0, np.cumsum(np.bincount(depth, minlength=deepest + 1)[1:])]
         total = np.zeros(len(points) + len(words))
         share = np.empty(len(weight))
-        steps = np.searchsorted(depth, np.arange(1, int(depth.max(initial=0)) + 2))
         for a, b in zip(steps[:-1], steps[1:]):
-            into = np.flatnonzero(np.r_[True, target[a + 1:b] != target[a:b - 1]])
+            edges = by_depth[a:b]
+            ends_at = target[edges]
+            into = np.flatnonzero(np.r_[True, ends_at[1:] != ends_at[:-1]])
             width = np.diff(np.r_[into, b - a])
-            score = total[source[a:b]] + weight[a:b]
+            score = total[self.source[edges]] + weight[edges]
             top = np.maximum.reduceat(score, into)
             part = np.exp(score - np.repeat(top, width))
             sums = np.add.reduceat(part, into)
-            total[target[a:b][into]] = top + np.log(sums)
-            share[a:b] = part / np.repeat(sums, width)
-        order = np.argsort(unique)
-        self.source, self.piece, target = source[order], piece[order], target[order]
-        running = np.cumsum(share[order])
-        new = np.r_[True, target[1:] != target[:-1]] if len(target) else np.empty(0, bool)
-        before = (running - share[order])[new]
-        # Running share within each node on top of the node's number: one sorted table for all draws.
-        self.upto = target + np.minimum(running - np.repeat(before, np.diff(np.r_[np.flatnonzero(new), len(target)])), 1.0)
-        last = np.r_[new[1:], True] if len(target) else new
-        self.upto[last] = target[last] + 1.0
+            total[ends_at[into]] = top + np.log(sums)
+            share[edges] = part / np.repeat(sums, width)
+        # Each edge's share on top of those before it at the same node; the last one's reaches 1.
+        running = np.cumsum(share)
+        new = np.flatnonzero(np.r_[True, target[1:] != target[:-1]][:len(target)])
+        self.upto = np.minimum(running - np.repeat((running - share)[new], np.diff(np.r_[new, len(target)])), 1.0)
+        self.upto[np.r_[new[1:], len(target)][:len(new)] - 1] = 1.0
+        self.first_edge = np.zeros(len(total) + 1, np.int64)
+        self.first_edge[target[new]] = new
         self.starts, self.ends = ends - lengths + np.arange(len(words)), ends + np.arange(len(words))
 
     def sample(self, words: np.ndarray, streams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +141,11 @@ class Lattice:
         active = active[node > self.starts[words]]
         while len(active):
             random = mixed(streams[active] + DRAW * (counts[active] + 1).astype(np.uint64)) >> np.uint64(34)
-            edge = np.searchsorted(self.upto, node[active] + random / 2.0**30, side="right")
+            chance, edge = random / 2.0**30, self.first_edge[node[active]]
+            later = np.flatnonzero(self.upto[edge] <= chance)
+            while len(later):
+                edge[later] += 1
+                later = later[self.upto[edge[later]] <= chance[later]]
             drawn.append((active, self.piece[edge]))
             node[active] = self.source[edge]
             counts[active] += 1
@@ -165,17 +171,19 @@ def spelt(pieces: Pieces, ids: np.ndarray, row: np.ndarray) -> tuple[np.ndarray,
 
 def sample_texts(pieces: Pieces, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
     """Sampled piece ids of each text."""
-    codes: dict[str, int] = {}
-    occurrences, n_words = [], []
+    parts, n_words = [], []
     for text in texts:
         mark = next(c for c in map(chr, range(0x110000)) if c not in text and c not in " \n")
         own = (" " + text).replace(" ", mark + " ").replace("\n", f"{mark}\n{mark}").split(mark)
-        occurrences += [codes.setdefault(w, len(codes)) for w in own]
+        parts += own
         n_words.append(len(own))
+    words = list(dict.fromkeys(parts))
+    codes = dict(zip(words, range(len(words))))
+    occurrences = np.fromiter(map(codes.__getitem__, parts), np.int64, len(parts))
     n_words = np.array(n_words)
     place = segments(np.zeros(len(texts), np.int64), n_words).astype(np.uint64)
     streams = mixed(np.repeat(keys, n_words) + mixed(place))
-    ids, counts = Lattice(pieces, list(codes)).sample(np.array(occurrences), streams)
+    ids, counts = Lattice(pieces, words).sample(occurrences, streams)
     ids, row = spelt(pieces, ids, np.repeat(np.repeat(np.arange(len(texts)), n_words), counts))
     return np.split(ids, np.searchsorted(row, np.arange(1, len(texts))))
 
