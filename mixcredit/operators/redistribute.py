@@ -36,13 +36,12 @@ from mixcredit.config import (
     CELL,
     DEFAULT_LABELS,
     REDISTRIBUTED_COLUMNS,
-    SERIES,
     STANDARD_COLUMNS,
     Labels,
 )
 from mixcredit.functions.columns import is_sales, is_traffic, outside
 
-POLICIES = ("quarantine", "error", "keep")
+POLICIES = ("quarantine", "error")
 
 _KIND = "__kind"
 
@@ -95,8 +94,7 @@ def redistribute(
 
     ``on_conflict`` handles cells with two Actual traffic rows, two mediators
     or two products of one kind: ``"quarantine"`` leaves the cell out (see
-    ``cell_key_conflicts``), ``"error"`` fails naming the cell, ``"keep"``
-    skips the check and then takes observed traffic per product series. With
+    ``cell_key_conflicts``), ``"error"`` fails naming the cell. With
     ``null_direct_as_zero`` a null direct sales effect counts as 0, so its
     indirect units are kept. Pass ``clustered_by_cell=False`` for a standard
     table that is not hash-partitioned by cell (one read from storage, say).
@@ -119,27 +117,23 @@ def redistribute(
 
     # With at most one Actual traffic row per cell, the cell's observed
     # traffic is its traffic series' observed traffic.
-    actual_window = cell if on_conflict != "keep" else Window.partitionBy(*SERIES, _KIND)
     totals = [
         F.sum(F.when(traffic & (role == labels.actual_role), F.coalesce(bump, zero)))
-        .over(actual_window)
+        .over(cell)
         .alias("__actual_weekly"),
         F.sum(F.when(sales & (role == labels.mediator_role), F.coalesce(bump, zero)))
         .over(cell)
         .alias("__traffic_weekly"),
     ]
-    if on_conflict != "keep":
-        # The flag and the totals share one pass over each cell. A flagged
-        # cell is dropped whole, so the totals of the cells kept are the same
-        # as if they were taken after the filter.
-        rows = rows.select("*", cell_conflict(labels).alias("__bad"), *totals)
-        bad = F.col("__bad")
-        if on_conflict == "error":
-            rows = rows.filter(F.when(bad, F.raise_error(_conflict_text())).isNull())
-        else:
-            rows = rows.filter(~bad)
+    # The flag and the totals share one pass over each cell. A flagged
+    # cell is dropped whole, so the totals of the cells kept are the same
+    # as if they were taken after the filter.
+    rows = rows.select("*", cell_conflict(labels).alias("__bad"), *totals)
+    bad = F.col("__bad")
+    if on_conflict == "error":
+        rows = rows.filter(F.when(bad, F.raise_error(_conflict_text())).isNull())
     else:
-        rows = rows.select("*", *totals)
+        rows = rows.filter(~bad)
     rows = rows.withColumn("__contri", F.when(traffic, F.try_divide(bump, F.col("__actual_weekly"))))
     rows = rows.withColumn(
         "__unit", F.when(traffic & marketing, F.col("__traffic_weekly") * F.col("__contri"))
