@@ -25,57 +25,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mixcredit.llm.frames import stored, text_batches
+from mixcredit.llm.frames import segments, stored, text_batches
 
 SEQUENCE = 2048
 BATCH = 64
 END_ID = 0
-PARTS_KEPT = 400_000
+PARTS_KEPT = 150_000
+JOINED = 1000
 # A space before a character that is no white space always starts a new unit
 # of a byte-level vocabulary, so texts can be encoded part by part there.
 UNSAFE = re.compile(r" (?:\s|$)")
-PART = re.compile(r"(?<!^)(?= \S)")
+PART = re.compile(r" (?=\S)")
 
 
 class PartEncoder:
-    """Ids of whole texts, encoding each distinct part of them once."""
+    """Ids of whole texts, encoding each distinct part of them once.
+
+    New parts are encoded many at a time as one text. The tokens of a byte-level
+    vocabulary cover its bytes without gaps, so their lengths tell where each
+    part's ids end.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.codes: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, parts: set[str]) -> None:
-        new = [p for p in parts if p not in self.codes]
+        new = list(parts.difference(self.codes))
         if not new:
             return
         if len(self.codes) + len(new) > PARTS_KEPT:
             self.codes.clear()
             self.ids, self.ends, new = self.ids[:0], self.ends[:1], list(parts)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids = np.concatenate(self._encode([" " + " ".join(new[i:i + JOINED]) for i in range(0, len(new), JOINED)]))
+        bytes_before = np.cumsum(np.fromiter(map(len, map(str.encode, new)), np.int64, len(new)) + 1)
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
-        self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])]
+        self.ends = np.r_[self.ends, len(self.ids) + np.searchsorted(np.cumsum(self.sizes[ids]), bytes_before) + 1]
+        self.ids = np.concatenate([self.ids, ids])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, the end id included."""
-        parts = []
-        for text in texts:
-            if UNSAFE.search(text):
-                parts.append(PART.split(text))
-            else:
-                first, *rest = text.split(" ")
-                parts.append([first, *[" " + r for r in rest]])
+        parts = [PART.split(t) if UNSAFE.search(t) else t.split(" ") for t in texts]
+        heads = self._encode([own.pop(0) for own in parts])
         self._learn(set().union(*parts))
         out = []
-        for own in parts:
+        for head, own in zip(heads, parts):
             codes = np.fromiter(map(self.codes.__getitem__, own), np.int64, len(own))
-            begin, n = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
-            stops = np.cumsum(n)
-            at = np.repeat(begin - stops + n, n) + np.arange(stops[-1])
-            out.append(np.append(self.ids[at], np.uint32(END_ID)))
+            ids = self.ids[segments(self.ends[codes], self.ends[codes + 1] - self.ends[codes])]
+            out.append(np.concatenate([head, ids, np.array([END_ID], np.uint32)]))
         return out
 
 
@@ -112,6 +118,7 @@ class SequenceWriter:
 
 def _write_files(tokenizer: str, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already keep every core busy
         encode, store = PartEncoder(tokenizer), fs.FileSystem.from_uri(folder)
         dtype = np.uint16 if encode.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         name, doc_ids, lengths, writer = uuid.uuid4().hex, [], [], None
