@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mixcredit.functions.sizing import broadcast_if_small
 from mixcredit.llm.frames import stored
 from mixcredit.llm.near_duplicates import near_duplicates
-from mixcredit.llm.quality_labels import score_quality
+from mixcredit.llm.quality_labels import good_documents
 from mixcredit.llm.repeated_spans import remove_repeats
 from mixcredit.llm.sampled_pieces import sampled_segmentations
 from mixcredit.llm.source_mix import mix_sources
@@ -21,21 +21,36 @@ from mixcredit.llm.token_files import default_tokenizer
 from mixcredit.sources.workdir import new_run_folder
 
 
-def _without(docs: DataFrame, decisions: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that ``decisions`` (doc_id, kept) rejects; rows with a null id stay."""
-    rejected = stored(decisions.where("not kept and doc_id is not null").select("doc_id").distinct(), folder, "rejected")
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that it stays
+    the same: ids can be null or name several rows, so decisions follow the row."""
+    return stored(docs.select("*", F.monotonically_increasing_id().alias(ROW)), folder, "numbered")
+
+
+def _without(rows: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
+    """Numbered ``rows`` without those whose number is in ``rejected``, and without the numbers."""
+    rejected = broadcast_if_small(stored(rejected.select(ROW), folder, "rejected"))
+    return rows.join(rejected, ROW, "left_anti").drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return _without(docs, score_quality(docs), new_run_folder(spark, "good_quality"))
+    return good_documents(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One row of each group of near duplicates: the one with the smallest
+    doc_id, or any of them where all ids are null."""
     folder = new_run_folder(spark, "one_of_each")
-    return _without(docs, near_duplicates(docs, folder), folder)
+    rows = _numbered(docs, folder)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), folder)
+    groups = stored(groups.select(F.col("doc_id").alias(ROW), "component_id"), folder, "grouped")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return _without(rows, groups.join(first.select(f"first.{ROW}"), ROW, "left_anti"), folder)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +63,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample of the documents that meets the target token shares."""
     folder = new_run_folder(spark, "mixed")
-    return _without(docs, mix_sources(docs, folder), folder)
+    rows = _numbered(docs, folder)
+    return _without(rows, mix_sources(rows, folder, carried=(ROW,)).where("not kept"), folder)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from mixcredit.llm.frames import text_batches
 
@@ -110,16 +111,46 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([votes(t or b"") for t in texts], pa.list_(pa.int32())), features], ["votes", "features"])
 
 
-def _scored(weights: np.ndarray):
+def _judged(texts: list[bytes | None], weights: np.ndarray, reject_below: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Quality, marked and kept of each text."""
+    score = np.array([trigrams(t or b"") @ weights[:-1] for t in texts]) + weights[-1]
+    quality, marked = 1 / (1 + np.exp(-score)), np.array([0 in votes(t or b"") for t in texts])
+    return quality, marked, ~marked | (quality >= reject_below)
+
+
+def _scored(*how):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
-            score = np.array([trigrams(t or b"") @ weights[:-1] for t in texts]) + weights[-1]
-            marked = np.array([0 in votes(t or b"") for t in texts])
-            yield pa.record_batch([*batch.columns[:-1], pa.array(1 / (1 + np.exp(-score))), pa.array(marked)], [*batch.schema.names[:-1], "quality", "marked"])
+            yield pa.record_batch([batch.column(0), *map(pa.array, _judged(texts, *how))], ["doc_id", "quality", "marked", "kept"])
+
+    return run
+
+
+def _good(column: str, *how):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_batches(batches, column):
+            yield batch.filter(pa.array(_judged(texts, *how)[2]))
 
     return run
 
 
+def _weights(docs: DataFrame, sample: int) -> np.ndarray:
+    """The scorer fitted on ``docs``; all zero where the heuristics see one class only."""
+    texts = docs.select("text")
+    found = texts.mapInArrow(_voted, "votes array<int>").groupBy("votes").count().collect()  # at most 3 ** heuristics
+    patterns = np.array([r["votes"] for r in found], int).reshape(len(found), len(votes(b"")))
+    counts = np.array([r["count"] for r in found], float)
+    weights = np.zeros(BUCKETS + 1)
+    if len(found) and (patterns == 0).any() and (patterns != 0).all(axis=1).any():
+        good = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, counts)))
+        span = max(1, int(counts.sum()) // sample)
+        drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(span)) == 0).limit(sample)
+        drawn = drawn.mapInArrow(_sampled, "votes array<int>, features binary").toArrow()
+        features = np.frombuffer(b"".join(drawn["features"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+        weights = fit_scorer(features, np.array([good.get(tuple(v), 0.5) for v in drawn["votes"].to_pylist()]))
+    return weights
+
+
 def score_quality(docs: DataFrame, reject_below: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """The chance that each document (doc_id, text) is good prose.
 
@@ -131,16 +162,13 @@ def score_quality(docs: DataFrame, reject_below: float = 0.5, sample: int = SAMP
     heuristic objects to anything all rows are kept.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = rows.select("text").mapInArrow(_voted, "votes array<int>").groupBy("votes").count().collect()  # at most 3 ** heuristics
-    patterns = np.array([r["votes"] for r in found], int).reshape(len(found), len(votes(b"")))
-    counts = np.array([r["count"] for r in found], float)
-    weights = np.zeros(BUCKETS + 1)
-    if len(found) and (patterns == 0).any() and (patterns != 0).all(axis=1).any():
-        good = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, counts)))
-        span = max(1, int(counts.sum()) // sample)
-        drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(span)) == 0).select("text").limit(sample)
-        drawn = drawn.mapInArrow(_sampled, "votes array<int>, features binary").toArrow()
-        features = np.frombuffer(b"".join(drawn["features"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-        weights = fit_scorer(features, np.array([good.get(tuple(v), 0.5) for v in drawn["votes"].to_pylist()]))
-    scored = rows.mapInArrow(_scored(weights), "doc_id long, quality double, marked boolean")
-    return scored.withColumn("kept", ~F.col("marked") | (F.col("quality") >= reject_below))
+    return rows.mapInArrow(_scored(_weights(docs, sample), reject_below), "doc_id long, quality double, marked boolean, kept boolean")
+
+
+def good_documents(docs: DataFrame, reject_below: float = 0.5, sample: int = SAMPLE) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, with all their columns."""
+    # Columns go through by place, as their names may hold dots.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    schema = StructType([StructField(c, f.dataType) for c, f in zip(names, docs.schema)])
+    good = _good(names[docs.columns.index("text")], _weights(docs, sample), reject_below)
+    return docs.toDF(*names).mapInArrow(good, schema).toDF(*docs.columns)

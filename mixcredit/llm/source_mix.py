@@ -84,7 +84,7 @@ def _product(start: Column, factors: dict[str, dict[str, float]]) -> Column:
     return start
 
 
-def mix_sources(docs: DataFrame, folder: str, targets: dict[str, dict[str, float]] = TARGETS, seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, folder: str, targets: dict[str, dict[str, float]] = TARGETS, seed: int = 1, carried: tuple[str, ...] = ()) -> DataFrame:
     """Sampling decision for each document (doc_id, text, source, lang).
 
     Returns doc_id, source, lang, topic (the groups it counts for), n_tokens
@@ -93,13 +93,14 @@ def mix_sources(docs: DataFrame, folder: str, targets: dict[str, dict[str, float
     Values without a target, null among them, form one group that gets the rest
     of the share. The same doc_id and text give the same decision in every run; a
     text without words weighs nothing and follows its cell, or is kept where its
-    cell has no tokens. Other columns are ignored; an empty table gives an empty result.
+    cell has no tokens. Columns named in ``carried`` are returned too, all others are
+    ignored; an empty table gives an empty result.
     """
     named = lambda c, name: F.when(c.isin(*targets[name]), c).otherwise(F.lit(REST)).alias(name)
     groups = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    rows = stored(docs.select("doc_id", *(named(c, name) for name, c in groups.items()), n_tokens.alias("n_tokens"), draw.alias("draw")), folder, "rows")
+    rows = stored(docs.select("doc_id", *carried, *(named(c, name) for name, c in groups.items()), n_tokens.alias("n_tokens"), draw.alias("draw")), folder, "rows")
     cells = stored(rows.groupBy(*groups).agg(F.sum("n_tokens").alias("tokens")).coalesce(1), folder, "cells")
     factors = rake(cells, {name: targets[name] for name in groups})
     weight = _product(F.lit(1.0), factors)
