@@ -42,11 +42,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest
-    doc_id, or any of them where all ids are null."""
+    """One row of each group of documents linked by sharing 80 hundredths of
+    their shingles or more: the one with the smallest doc_id, or any of them
+    where all ids are null."""
     folder = new_run_folder(spark, "one_of_each")
     rows = _numbered(docs, folder)
-    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), folder)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), folder, percent=80)
     groups = stored(groups.select(F.col("doc_id").alias(ROW), "component_id"), folder, "grouped")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))

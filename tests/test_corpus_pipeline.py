@@ -15,6 +15,15 @@ def test_one_row_of_repeated_rows_stays_whole(spark):
     assert sorted(map(tuple, left.collect()), key=lambda r: r[3]) == [rows[0], rows[2], rows[6]]
 
 
+def test_near_copies_go_from_80_hundredths(spark):
+    # With k words changed at the end, two texts of 100 shingles share (100 - k) / (100 + k).
+    text = words("a", 104).split()
+    near, far = (" ".join(text[:-k] + [f"new{i}" for i in range(k)]) for k in (10, 12))
+    for other, left in ((near, [1]), (far, [1, 2])):
+        docs = spark.createDataFrame([(1, " ".join(text), "src0", 1), (2, other, "src0", 2)], SCHEMA)
+        assert sorted(r["doc_id"] for r in cp.one_of_each(spark, docs, "").collect()) == left
+
+
 def test_rejected_rows_with_null_ids_go(spark):
     junk = "a### b$$$ c&&& " * 30  # made-up junk
     rows = [(i, words(f"w{i}x"), "src0", i) for i in range(60)] + [(None, junk, "src0", 100 + i) for i in range(9)] + [(5, junk, "src0", 200)]
