@@ -20,11 +20,14 @@ from mixcredit.llm.frames import text_batches
 
 # Phrases that name a licence, with its label.
 PHRASES = {
-    "mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
 
+# Names that give a text its label without counting as a phrase.
+NAMES = {"mit license": "mit"}
+
 # Openings of common notices, with the label of each.
 TEMPLATES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
@@ -102,21 +105,21 @@ class SuffixAutomaton:
 
 
 class Scanner:
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], names: dict[str, str] = NAMES):
         self.automaton = SuffixAutomaton()
         self.templates = {name: words_of(text.encode()) for name, text in templates.items()}
         for name, words in self.templates.items():
             self.automaton.add(words, name)
-        split = {p: words_of(p.encode()) for p in phrases}
-        for words in split.values():
+        listed = [(words_of(p.encode()), label, counts) for of, counts in ((phrases, True), (names, False)) for p, label in of.items()]
+        for words, _, _ in listed:
             self.automaton.add(words, None)
         # A state's texts end with a phrase if the phrase's own state is among its suffix links.
-        own: dict[int, list[tuple[int, str]]] = {}
-        for p, words in split.items():
+        own: dict[int, list[tuple[int, str, bool]]] = {}
+        for words, label, counts in listed:
             state = 0
             for word in words:
                 state = self.automaton.next[state][word]
-            own.setdefault(state, []).append((len(words), phrases[p]))
+            own.setdefault(state, []).append((len(words), label, counts))
         self.phrases = []
         for state in range(len(self.automaton.next)):
             found = []
@@ -124,8 +127,8 @@ class Scanner:
                 found += own.get(state, [])
                 state = self.automaton.link[state]
             self.phrases.append(found)
-        self.known = {w for words in [*self.templates.values(), *split.values()] for w in words}
-        self.shortest = min([LONG, *map(len, split.values())])
+        self.known = {w for words in [*self.templates.values(), *(x[0] for x in listed)] for w in words}
+        self.shortest = min([LONG, *(len(x[0]) for x in listed)])
 
     def _covered(self, runs: list[tuple[int, int, str, int]]) -> Iterator[tuple[int, int, str, float]]:
         """Chain runs (first word, words, template, place in it) into spans."""
@@ -145,27 +148,29 @@ class Scanner:
         """Phrase places, their first and last word, labels by phrase, all labels, score."""
         hits = np.fromiter(map(self.known.__contains__, words), np.int8, len(words))
         edges = np.flatnonzero(np.diff(np.r_[0, hits, 0]))
-        starts, runs, base = [], [], set()
+        starts, runs, base, named = [], [], set(), set()
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
             if b - a < self.shortest:
                 continue
             seen = [*self.automaton.stream(words[a:b]), (0, 0)]
             for i, (state, length) in enumerate(seen[:-1]):
-                for n, label in self.phrases[state]:
+                for n, label, counts in self.phrases[state]:
                     if n <= length:
-                        starts.append(a + i - n + 1)
-                        base.add(label)
+                        named.add(label)
+                        if counts:
+                            starts.append(a + i - n + 1)
+                            base.add(label)
                 if length >= LONG and seen[i + 1][1] <= length and self.automaton.end[state][0] is not None:
                     name, end = self.automaton.end[state]
                     runs.append((a + i - length + 1, length, name, end - length + 1))
         spans = list(self._covered(runs))
-        labels = base | {name for _, _, name, _ in spans}
-        return len(starts), min(starts, default=None), max(starts, default=None), base, labels, 1.0 if base else min(1.0, max((s[3] for s in spans), default=0.0))
+        labels = named | {name for _, _, name, _ in spans}
+        return len(starts), min(starts, default=None), max(starts, default=None), base, labels, 1.0 if named else min(1.0, max((s[3] for s in spans), default=0.0))
 
 
-def _scan(phrases: dict[str, str], templates: dict[str, str]):
+def _scan(*known: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scan = Scanner(phrases, templates)
+        scan = Scanner(*known)
         for batch, texts in text_batches(batches):
             rows = []
             for text in texts:
@@ -179,15 +184,15 @@ def _scan(phrases: dict[str, str], templates: dict[str, str]):
     return run
 
 
-def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, names: dict[str, str] = NAMES) -> DataFrame:
     """Licence phrases and notices in each row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, n_base (places where a phrase's words follow each
     other), first_word and last_word (smallest and largest start of those, null
-    without any), base_labels (by phrases alone), labels (by covered templates
-    too) and score, from 0 to 1. Case does not matter and punctuation separates
+    without any), base_labels (by phrases alone), labels (by other names and
+    covered templates too) and score, from 0 to 1. Case does not matter and punctuation separates
     words. A null text has no words; rows are independent, so repeated rows, null
     ids and further columns change nothing, and an empty table gives an empty result.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scan(phrases, templates), "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+        _scan(phrases, templates, names), "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
