@@ -14,6 +14,7 @@ most ``SAMPLE`` documents drawn by the hash of their text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,12 @@ from mixcredit.llm.frames import text_batches
 
 SAMPLE = 2000
 BUCKETS = 4096
+BLOCK = 2000  # words among which repeats are counted, as long texts repeat common words anyway
 FALSE_ALARMS = 0.001
+# Without a heuristic's objection a text is rejected below this quality, and only
+# from so many words on: shorter ones score low whether they are good or not.
+REJECT_UNMARKED = 0.4
+ENOUGH_WORDS = 60
 MARKS = b"#*$%&|<>{}[]^~\\="
 CAPITALS = bytes(range(65, 91))
 LETTERS = CAPITALS + bytes(range(97, 123))
@@ -42,7 +48,8 @@ def votes(text: bytes) -> list[int]:
     return [
         below(share(MARKS), 0.005, 0.03),
         below(share(CAPITALS, letters), 0.15, 0.5) if letters >= 20 else -1,
-        below(1 - len(set(words)) / n, 0.5, 0.8) if 20 <= n <= 2000 else -1,
+        below(1 - sum(len(set(words[i:i + BLOCK])) for i in range(0, n, BLOCK)) / n, 0.5, 0.8) if n >= 20 else -1,
+        below(sum(map(eq, words, words[1:])) / n, 0.05, 0.3) if n >= 8 else -1,
         below(1 - len(set(lines)) / len(lines), 0.1, 0.4) if len(lines) >= 4 else -1,
         below(share(b"!", n), 0.05, 0.4) if n >= 5 else -1,
         0 if n == 0 else 1 if n >= 30 else -1,
@@ -115,7 +122,8 @@ def _judged(texts: list[bytes | None], weights: np.ndarray, reject_below: float)
     """Quality, marked and kept of each text."""
     score = np.array([trigrams(t or b"") @ weights[:-1] for t in texts]) + weights[-1]
     quality, marked = 1 / (1 + np.exp(-score)), np.array([0 in votes(t or b"") for t in texts])
-    return quality, marked, ~marked | (quality >= reject_below)
+    enough = np.array([len((t or b"").split(None, ENOUGH_WORDS)) >= ENOUGH_WORDS for t in texts])
+    return quality, marked, quality >= np.where(marked, reject_below, np.where(enough, min(REJECT_UNMARKED, reject_below), 0.0))
 
 
 def _scored(*how):
@@ -155,8 +163,9 @@ def score_quality(docs: DataFrame, reject_below: float = 0.5, sample: int = SAMP
     """The chance that each document (doc_id, text) is good prose.
 
     Returns doc_id, quality (0 to 1), marked (a heuristic voted bad) and kept. A
-    document is rejected when the scorer finds it below ``reject_below`` and at
-    least one heuristic objects, so unusual but clean text stays. A null text is
+    document that a heuristic objects to is rejected when the scorer finds it below
+    ``reject_below``, any other of 60 words or more below 0.4, so unusual but clean
+    text stays. A null text is
     judged as an empty one. Repeated rows and null ids are scored like any other;
     other columns are ignored. An empty table gives an empty result, and where no
     heuristic objects to anything all rows are kept.

@@ -15,6 +15,22 @@ def test_estimated_chances_find_faults_that_one_heuristic_sees():
     assert ((ql.posteriors(patterns, counts.astype(float))[index.ravel()] > 0.5) == (fault < 0)).mean() > 0.95
 
 
+def test_repeats_are_seen_at_every_length():
+    prose = " ".join(f"w{i}" for i in range(3000))
+    assert 0 not in ql.votes(prose.encode())
+    for text in ("Opening words here. " + "For " * 3800, (prose[:300] + " ") * 200, "one one two two three three four four five five", prose + " so" * 9000):
+        assert 0 in ql.votes(text.encode()), text[:40]
+
+
+def test_scorer_rejects_texts_without_objections():
+    weights = np.zeros(ql.BUCKETS + 1)
+    texts = [" ".join(f"w{i}" for i in range(n)).encode() for n in (60, 10)]
+    for intercept, kept in ((-1.0, [False, True]), (-0.2, [True, True])):
+        weights[-1] = intercept
+        _, marked, got = ql._judged(texts, weights, 0.5)
+        assert not marked.any() and got.tolist() == kept
+
+
 def test_held_out_labels(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
