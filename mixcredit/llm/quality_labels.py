@@ -7,8 +7,9 @@ that a document with given votes is good. These chances are the labels a linear
 scorer over hashed byte trigrams learns from, so it also judges documents on
 which the heuristics are silent.
 
-The pattern counts cover every document; the scorer is fitted on a sample of at
-most ``SAMPLE`` documents drawn by the hash of their text.
+The pattern counts cover every document; the scorer is fitted on at most
+``SAMPLE`` distinct texts, half of them with a bad vote where there are as many,
+taken in the order of their hashes.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -28,6 +30,7 @@ SAMPLE = 2000
 BUCKETS = 4096
 BLOCK = 2000  # words among which repeats are counted, as long texts repeat common words anyway
 FALSE_ALARMS = 0.001
+LEAST_SHARE = 0.05
 # Without a heuristic's objection a text is rejected below this quality, and only
 # from so many words on: shorter ones score low whether they are good or not.
 REJECT_UNMARKED = 0.4
@@ -73,13 +76,15 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     ``FALSE_ALARMS`` of good documents, which keeps a fault that a single
     heuristic can see from being outvoted by those that look for others, and
     catches at least its equal share of bad ones, which keeps the classes apart.
+    Neither class counts as rarer than ``LEAST_SHARE``, or rare junk would pass for
+    false alarms.
     """
     good = np.where((patterns == 0).any(axis=1), 0.01, 0.99)
     for _ in range(rounds):
         log_odds = 0.0
         for chance, sign in ((good, 1), (1 - good, -1)):
             weight = counts * chance
-            log_odds = log_odds + sign * np.log(weight.sum() + 1)
+            log_odds = log_odds + sign * np.log(max(weight.sum(), LEAST_SHARE * counts.sum()) + 1)
             for votes_of in patterns.T:
                 says_good = (weight[votes_of == 1].sum() + 1) / (weight[votes_of >= 0].sum() + 2)
                 says_good = max(says_good, 1 - FALSE_ALARMS) if sign > 0 else min(says_good, 1 - 1 / patterns.shape[1])
@@ -107,15 +112,52 @@ def fit_scorer(features: np.ndarray, good: np.ndarray, rounds: int = 150) -> np.
     return w
 
 
+def _hash(text: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
 def _voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_batches(batches):
-        yield pa.record_batch([pa.array([votes(t or b"") for t in texts], pa.list_(pa.int32()))], ["votes"])
+        found = [pa.array([votes(t or b"") for t in texts], pa.list_(pa.int32())), pa.array([_hash(t or b"") for t in texts], pa.int64())]
+        yield pa.record_batch(found, ["votes", "hash"])
+
+
+def _drawn(below: tuple[int, int]):
+    """Votes and features of texts whose hash is below the limit for texts
+    without and with a bad vote; copies in one task come once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for _, texts in text_batches(batches):
+            rows = []
+            for text in texts:
+                text = text or b""
+                h = _hash(text)
+                if h >= max(below) or h in seen:
+                    continue
+                cast = votes(text)
+                if h < below[0 in cast]:
+                    seen.add(h)
+                    rows.append((h, cast, trigrams(text).astype(np.float32).tobytes()))
+            if rows:
+                kinds = (pa.int64(), pa.list_(pa.int32()), pa.binary())
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["hash", "votes", "features"])
+
+    return run
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_batches(batches):
-        features = pa.array([trigrams(t or b"").astype(np.float32).tobytes() for t in texts], pa.binary())
-        yield pa.record_batch([pa.array([votes(t or b"") for t in texts], pa.list_(pa.int32())), features], ["votes", "features"])
+def training_sample(docs: DataFrame, distinct: tuple[float, float], sample: int) -> pa.Table:
+    """At most ``sample`` distinct texts of ``docs``, as votes and features.
+
+    Half of it goes to texts without and half to texts with a bad vote, the first
+    by hash of each. ``distinct`` estimates how many there are of both; the
+    limits drawn from it leave room for its error.
+    """
+    share = sample // 2
+    below = tuple(int(min(1.0, (1.2 * share + 50) / max(n, 1.0)) * 2**63) for n in distinct)
+    drawn = docs.select("text").mapInArrow(_drawn(below), "hash long, votes array<int>, features binary").dropDuplicates(["hash"]).toArrow().sort_by("hash")
+    marked = np.array([0 in v for v in drawn["votes"].to_pylist()], bool)
+    return drawn.take(pa.array(np.sort(np.r_[np.flatnonzero(~marked)[:share], np.flatnonzero(marked)[:share]])))
 
 
 def _judged(texts: list[bytes | None], weights: np.ndarray, reject_below: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,18 +186,16 @@ def _good(column: str, *how):
 
 def _weights(docs: DataFrame, sample: int) -> np.ndarray:
     """The scorer fitted on ``docs``; all zero where the heuristics see one class only."""
-    texts = docs.select("text")
-    found = texts.mapInArrow(_voted, "votes array<int>").groupBy("votes").count().collect()  # at most 3 ** heuristics
+    found = docs.select("text").mapInArrow(_voted, "votes array<int>, hash long").groupBy("votes").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash", 0.02).alias("distinct")).collect()  # at most 3 ** heuristics
     patterns = np.array([r["votes"] for r in found], int).reshape(len(found), len(votes(b"")))
-    counts = np.array([r["count"] for r in found], float)
-    weights = np.zeros(BUCKETS + 1)
-    if len(found) and (patterns == 0).any() and (patterns != 0).all(axis=1).any():
+    counts, distinct = (np.array([r[c] for r in found], float) for c in ("n", "distinct"))
+    weights, marked = np.zeros(BUCKETS + 1), (patterns == 0).any(axis=1)
+    if marked.any() and not marked.all():
         good = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, counts)))
-        span = max(1, int(counts.sum()) // sample)
-        drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(span)) == 0).limit(sample)
-        drawn = drawn.mapInArrow(_sampled, "votes array<int>, features binary").toArrow()
+        drawn = training_sample(docs, (distinct[~marked].sum(), distinct[marked].sum()), sample)
         features = np.frombuffer(b"".join(drawn["features"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-        weights = fit_scorer(features, np.array([good.get(tuple(v), 0.5) for v in drawn["votes"].to_pylist()]))
+        weights = fit_scorer(features, np.array([good[tuple(v)] for v in drawn["votes"].to_pylist()]))
     return weights
 
 

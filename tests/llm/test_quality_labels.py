@@ -40,6 +40,19 @@ def test_held_out_labels(spark):
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad), (sum(good), len(good), sum(bad), len(bad))
 
 
+def test_sample_holds_both_classes_whatever_is_copied(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40))
+    junk = [f"{prose()} {'### $$$ ' * 20}" for _ in range(5)]  # made-up junk
+    texts = [prose() for _ in range(3000)] + [prose()] * 3000 + junk * 2
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    drawn = [ql.training_sample(docs.repartition(n), (3001.0, 5.0), 200) for n in (3, 7)]
+    assert drawn[0].equals(drawn[1]) and drawn[0].num_rows == len(set(drawn[0]["hash"].to_pylist())) == 105
+    assert sum(0 in v for v in drawn[0]["votes"].to_pylist()) == 5
+    kept = {r["doc_id"] for r in ql.score_quality(docs, sample=200).where("kept").collect()}
+    assert kept == set(range(6000))
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) + "."
