@@ -95,8 +95,8 @@ def redistribute(
     ``on_conflict`` handles cells with two Actual traffic rows, two mediators
     or two products of one kind: ``"quarantine"`` leaves the cell out (see
     ``cell_key_conflicts``), ``"error"`` fails naming the cell. With
-    ``null_direct_as_zero`` a null direct sales effect counts as 0, so its
-    indirect units are kept. Pass ``clustered_by_cell=False`` for a standard
+    ``null_direct_as_zero`` a null direct effect on a sales row counts as 0, so
+    its indirect units are kept. Pass ``clustered_by_cell=False`` for a standard
     table that is not hash-partitioned by cell (one read from storage, say).
     """
     if on_conflict not in POLICIES:
@@ -179,7 +179,6 @@ def redistribute(
     o_mkt = F.coalesce(F.col("__mkt"), zero)
     direct = F.coalesce(bump, zero) if null_direct_as_zero else bump
     sales_adjust = F.when(role == labels.mediator_role, direct - t_mkt).otherwise(direct + t_unit)
-    orphan_adjust = o_unit if null_direct_as_zero else F.lit(None).cast("double")
 
     out = rows.select(
         *[kept_on_orphan(c).alias(c) for c in STANDARD_COLUMNS],
@@ -194,7 +193,6 @@ def redistribute(
         F.when(is_sales_row, t_mkt).when(is_orphan, o_mkt).alias("traffic_mkt"),
         F.when(is_traffic_row, F.col("decomp_unit"))
         .when(is_sales_row, sales_adjust)
-        .otherwise(orphan_adjust)
         .alias("decomp_unit_adjust"),
         is_traffic_row.alias("__traffic_row"),
     )

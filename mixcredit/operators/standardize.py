@@ -94,7 +94,7 @@ def standardize(
 ) -> DataFrame:
     """The standard long table of every model in ``current``.
 
-    ``current`` holds the current export rows (see ``current_exports``) of any
+    ``current`` holds the current export rows (see ``attributable_exports``) of any
     number of models; lookups are scoped by ``model_id`` (the calendar is
     shared). Null keys match null keys in every join. Rows whose week text is
     not a date are left out here and reported by ``quarantined_rows``.

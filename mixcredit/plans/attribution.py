@@ -15,14 +15,14 @@ from mixcredit.operators.reports import model_fit as fit_report
 from mixcredit.operators.reports import period_summary as summary_report
 from mixcredit.operators.reports import weekly_detail as detail_report
 from mixcredit.operators.standardize import standardize
-from mixcredit.sources.exports import current_exports, two_latest_exports
+from mixcredit.sources.exports import attributable_exports, two_latest_exports
 from mixcredit.sources.tables import Tables
 
 
 def standard_table(tables: Tables, labels: Labels = DEFAULT_LABELS, **options) -> DataFrame:
     """Standard long table of every model's current export."""
     return standardize(
-        current_exports(tables.decomp, labels),
+        attributable_exports(tables.decomp, labels),
         tables.variable_map,
         tables.product_map,
         tables.calendar,

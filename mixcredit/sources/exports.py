@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcredit.config import DEFAULT_LABELS, Labels
+from mixcredit.functions.columns import nan_to_null
 from mixcredit.functions.sizing import broadcast_if_small
 
 
@@ -57,6 +58,20 @@ def current_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataF
     return current_rows(decomp, labels).select(*[f"`{c}`" for c in decomp.columns]).dropDuplicates()
 
 
+def distinct_filled(rows: DataFrame) -> DataFrame:
+    """Distinct rows with every NaN cell made null, so that two copies of a row
+    that differ only in how they write an empty cell count once."""
+    return rows.select(
+        *[nan_to_null(F.col(f"`{c}`")).alias(c) if t == "double" else F.col(f"`{c}`") for c, t in rows.dtypes]
+    ).dropDuplicates()
+
+
+def attributable_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Rows of each model's latest non-lock export as attribution reads them:
+    once each, empty cells null."""
+    return distinct_filled(current_rows(decomp, labels).select(*[f"`{c}`" for c in decomp.columns]))
+
+
 def two_latest_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> tuple[DataFrame, DataFrame]:
     """Distinct rows of each model's latest export, and of the one before it,
     for models that have both."""
@@ -69,7 +84,7 @@ def two_latest_exports(decomp: DataFrame, labels: Labels = DEFAULT_LABELS) -> tu
 
     def rows(which: str) -> DataFrame:
         times = pairs.select("model_id", F.col(which).alias("exported_at"))
-        return exported.join(times, ["model_id", "exported_at"], "left_semi").select(*columns).dropDuplicates()
+        return distinct_filled(exported.join(times, ["model_id", "exported_at"], "left_semi").select(*columns))
 
     return rows("new"), rows("old")
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mixcredit import current_exports, model_fit, period_summary, redistribute, standardize, weekly_detail
 from mixcredit.operators.spend import attach_spend, prepare_spend
-from tests.golden import frames
+from mixcredit.sources.exports import attributable_exports
+from tests.golden import DECOMP_SCHEMA, decomp_rows, frames
 
 CONTRIBUTING = ["intercept", "weather", "tv", "search", "visits"]
 
@@ -148,3 +149,13 @@ def test_attach_spend(spark):
                                 and r["impressions"] == 1500 and r["clicks"] == 0 for r in tv)
     assert len(search) == 2 and all(r["actual_spending_rmb"] == 30 and r["clicks"] == 60 for r in search)
     assert sum(r["actual_spending_rmb"] or 0 for r in rows) == 360
+
+
+def test_copies_that_differ_in_how_a_cell_is_empty_count_once(spark):
+    f = frames(spark)
+    nan = decomp_rows(sales_over={"blank": float("nan")}, traffic_over={"visits": float("nan")})
+    twice = f["decomp"].union(spark.createDataFrame(nan, DECOMP_SCHEMA))
+    assert attributable_exports(twice).count() == 3
+    lookups = [f[t] for t in ("variable_map", "product_map", "calendar", "revenue")]
+    once, out = (redistribute(standardize(attributable_exports(d), *lookups)) for d in (f["decomp"], twice))
+    assert out.count() == 16 and sorted(map(str, out.collect())) == sorted(map(str, once.collect()))
