@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame
 
 TEXT_ROWS = 256
@@ -24,6 +25,14 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_stored(folder: str, name: str, columns: list[str] | None = None) -> Iterator[pa.RecordBatch]:
+    """Batches of a table that ``stored`` wrote, read inside a task. What every
+    task needs but no one can hold at once is read this way, batch by batch,
+    instead of being broadcast."""
+    store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
+    yield from dataset.dataset(path, filesystem=store, format="parquet").to_batches(columns=columns, batch_readahead=0, fragment_readahead=0)
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Short slices of each batch with their texts as UTF-8 bytes, so that
     only a few texts are held as Python objects at a time."""

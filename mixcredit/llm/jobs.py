@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixcredit.llm.exact_copies import exact_copies
 from mixcredit.llm.licences import scan_licences
 from mixcredit.llm.near_duplicates import near_duplicates
 from mixcredit.llm.page_text import extract_pages
@@ -80,3 +81,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the standard policy's verdict for each document."""
     return ledger(table(spark, folder, "documents")).withColumns({"base_failed": ~passes("base-1"), "kept": passes("standard-1")})
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the same text but for the case of A-Z, grouped; one of each group kept."""
+    return exact_copies(table(spark, folder, "documents"), new_run_folder(spark, "exact_duplicates"))
