@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixcredit.llm.collocations import collocations
 from mixcredit.llm.exact_copies import exact_copies
 from mixcredit.llm.licences import scan_licences
 from mixcredit.llm.near_duplicates import near_duplicates
@@ -86,3 +87,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the same text but for the case of A-Z, grouped; one of each group kept."""
     return exact_copies(table(spark, folder, "documents"), new_run_folder(spark, "exact_duplicates"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest two- and three-word collocations of each language."""
+    return collocations(table(spark, folder, "documents"), new_run_folder(spark, "phrase_collocations"))
