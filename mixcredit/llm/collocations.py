@@ -1,11 +1,11 @@
 """Collocations: phrases whose words stand together more often than apart.
 
 Phrases are mined level by level. A phrase can only be frequent if the two phrases
-that it is made of (without its last word, without its first) are; so texts are
-searched for such candidates, and candidates that all partitions together have seen
-often enough are counted exactly in one last pass. There a trie of candidates runs
-over all places of a text at once, and the counts of its end states are summed over
-the partitions.
+that it is made of (without its last word, without its first) are. So pairs of
+frequent words are found first, by hashes alone, and then the candidates: pairs whose
+hash is frequent and triples of two such pairs. They are counted exactly in one last
+pass, where a trie of candidates runs over all places of a text at once and the
+counts of its end states are summed over the partitions.
 
 Candidates are cut into shards of bounded size, each with a trie of its own, which
 tasks read one after the other. Words are 64-bit hashes that include the language,
@@ -15,7 +15,6 @@ so one pass serves all languages.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +28,8 @@ from mixcredit.llm.phrase_trie import PhraseTrie
 
 LONGEST = 3
 HELD = 1 << 21  # words that a task looks at together
-KNOWN = 1 << 22  # phrases looked up together
+KNOWN = 1 << 22  # keys looked up together
+SENT = 1 << 17  # keys in an Arrow batch
 SHARD = 1 << 20  # phrases of one trie
 HASHED = 1 << 16
 
@@ -41,32 +41,33 @@ _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class Words(NamedTuple):
-    """Words of many texts: key, piece (phrases stay within one), and where its letters are."""
+    """Words of some texts: their keys, the piece each lies in, the text it is in,
+    and where its letters begin and end. Phrases stay within a piece."""
 
     keys: np.ndarray
     pieces: np.ndarray
-    langs: np.ndarray
+    texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     letters: bytes
-    names: list[str]
 
 
-def _split(texts: list[bytes | None], langs: list[str], numbers: dict[str, int]) -> Words:
+def split_words(texts: list[bytes | None], salts: np.ndarray) -> Words:
+    """Words of texts whose languages have the hashes ``salts``."""
     letters = b"\n".join((t or b"").lower() for t in texts) + b"\n"
     values = np.frombuffer(letters, np.uint8)
     kinds = KINDS[values]
     edges = np.flatnonzero(np.diff(kinds == 0, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    text = np.searchsorted(np.cumsum([len(t or b"") + 1 for t in texts]), starts, side="right")
-    lang = np.array([numbers.setdefault(x, len(numbers)) for x in langs], np.int64)[text]
+    before = np.searchsorted(starts, np.cumsum([0] + [len(t or b"") + 1 for t in texts]))
+    text = np.repeat(np.arange(len(texts)), np.diff(before))
     keys = np.empty(len(starts), np.uint64)
     for i in range(0, len(starts), HASHED):
         own = slice(i, i + HASHED)
         begin, end = starts[i], ends[own][-1]
         keys[own] = SpanHashes(_BYTES[values[begin:end]])(starts[own] - begin, ends[own] - begin)
-    salt = np.array([hash_of(x) for x in numbers], np.uint64)
-    return Words(mixed(keys ^ salt[lang]), np.searchsorted(np.flatnonzero(kinds == 2), starts), lang, starts, ends, letters, list(numbers))
+    separators = np.cumsum(kinds == 2, dtype=np.int32)
+    return Words(mixed(keys ^ salts[text]), separators[starts], text, starts, ends, letters)
 
 
 def hash_of(name: str) -> int:
@@ -74,24 +75,29 @@ def hash_of(name: str) -> int:
     return int(SpanHashes(_BYTES[values])(np.array([0]), np.array([len(values)]))[0])
 
 
-def _joined(parts: list[Words]) -> Words:
-    pieces = np.cumsum([0] + [int(p.pieces.max(initial=0)) + 1 for p in parts])
-    places = np.cumsum([0] + [len(p.letters) for p in parts])
-    moved = lambda name, by: np.concatenate([getattr(p, name) + b for p, b in zip(parts, by)])
-    return Words(np.concatenate([p.keys for p in parts]), moved("pieces", pieces), np.concatenate([p.langs for p in parts]),
-                 moved("starts", places), moved("ends", places), b"".join(p.letters for p in parts), parts[-1].names)
-
-
-def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    held, n, numbers = [], 0, {}
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
+    """Languages and words of a few texts at a time."""
+    salts: dict[str, int] = {}
     for batch, texts in text_batches(batches):
-        held.append(_split(texts, batch.column(1).to_pylist(), numbers))
-        n += len(held[-1].keys)
+        langs = batch.column(1)
+        salts.update((x, hash_of(x)) for x in langs.unique().to_pylist() if x not in salts)
+        yield langs, split_words(texts, np.array([salts[x] for x in langs.to_pylist()], np.uint64))
+
+
+def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and pieces of many texts' words."""
+    keys, pieces, n, last = [], [], 0, 0
+    for _, words in _parts(batches):
+        if not len(words.keys):
+            continue
+        keys.append(words.keys)
+        pieces.append(words.pieces + np.int64(last))
+        n, last = n + len(words.keys), int(pieces[-1][-1]) + 1
         if n >= HELD:
-            yield _joined(held)
-            held, n = [], 0
+            yield np.concatenate(keys), np.concatenate(pieces)
+            keys, pieces, n, last = [], [], 0, 0
     if n:
-        yield _joined(held)
+        yield np.concatenate(keys), np.concatenate(pieces)
 
 
 def _signed(keys: np.ndarray) -> pa.Array:
@@ -100,29 +106,46 @@ def _signed(keys: np.ndarray) -> pa.Array:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every distinct word with its number of places."""
-    for words in words_of(batches):
-        keys, first, n = np.unique(words.keys, return_index=True, return_counts=True)
-        texts = [words.letters[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        langs = pa.DictionaryArray.from_arrays(words.langs[first], words.names).cast(pa.string())
-        yield pa.record_batch([_signed(keys), langs, pa.array(texts, pa.binary()), pa.array(n)], ["w1", "lang", "word", "n"])
+    counts: dict[int, list] = {}
+    n = 0
+
+    def found() -> pa.RecordBatch:
+        langs, words, totals = zip(*counts.values())
+        return pa.record_batch([_signed(np.fromiter(counts, np.uint64, len(counts))), pa.array(langs), pa.array(words, pa.binary()), pa.array(totals, pa.int64())],
+                               ["w1", "lang", "word", "n"])
+
+    for langs, words in _parts(batches):
+        keys, first, times = np.unique(words.keys, return_index=True, return_counts=True)
+        names = langs.to_pylist()
+        for key, text, a, b, k in zip(keys.tolist(), words.texts[first].tolist(), words.starts[first].tolist(), words.ends[first].tolist(), times.tolist()):
+            if key in counts:
+                counts[key][2] += k
+            else:
+                counts[key] = [names[text], words.letters[a:b], k]
+        n += len(words.keys)
+        if n >= HELD:
+            yield found()
+            counts.clear()
+            n = 0
+    if counts:
+        yield found()
 
 
-def _extended(key: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(key * _NEXT + word)
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first * _NEXT + second)
 
 
-def _frequent(keys: np.ndarray, folder: str, level: int) -> np.ndarray:
-    """Which keys belong to a stored phrase of ``level`` words."""
+def _among(keys: np.ndarray, folder: str, name: str) -> np.ndarray:
+    """Which keys are in column ``key`` of a stored table."""
     found, held, n = np.zeros(len(keys), bool), [], 0
 
     def look() -> None:
-        known = np.sort(np.concatenate(held))
+        known = np.sort(np.concatenate(held).view(np.uint64))
         found[known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys] = True
 
-    for batch in read_stored(folder, f"level{level}", [f"w{k + 1}" for k in range(level)]):
-        if batch.num_rows:
-            held.append(reduce(_extended, [np.asarray(c).view(np.uint64) for c in batch.columns]))
-            n += batch.num_rows
+    for batch in read_stored(folder, name, ["key"]):
+        held.append(np.asarray(batch.column(0)))
+        n += batch.num_rows
         if n >= KNOWN:
             look()
             held, n = [], 0
@@ -131,21 +154,35 @@ def _frequent(keys: np.ndarray, folder: str, level: int) -> np.ndarray:
     return found
 
 
-def _candidates(folder: str, level: int):
-    """Phrases of ``level`` words whose two parts are frequent, and how often the task saw them."""
+def _pairs(folder: str):
+    """Keys of all pairs of frequent words, with the number of places in the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in words_of(batches):
-            n = len(words.keys)
-            keys = words.keys
-            for k in range(1, level - 1):
-                keys = _extended(keys[:-1], words.keys[k:])
-            whole = _frequent(keys, folder, level - 1)
-            at = np.flatnonzero(whole[:-1] & whole[1:])
-            at = at[words.pieces[at] == words.pieces[np.minimum(at + level - 1, n - 1)]]
-            _, first, counts = np.unique(_extended(keys[at], words.keys[at + level - 1]), return_index=True, return_counts=True)
+        for keys, pieces in words_of(batches):
+            frequent = _among(keys, folder, "frequent1")
+            at = np.flatnonzero(frequent[:-1] & frequent[1:] & (pieces[:-1] == pieces[1:]))
+            found, n = np.unique(pair_keys(keys[at], keys[at + 1]), return_counts=True)
+            for i in range(0, len(found), SENT):
+                yield pa.record_batch([_signed(found[i:i + SENT]), pa.array(n[i:i + SENT].astype(np.int32))], ["key", "n"])
+
+    return run
+
+
+def _phrases(folder: str):
+    """The frequent pairs, and triples that consist of two of them, with the number of places in the task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, pieces in words_of(batches):
+            pairs = pair_keys(keys[:-1], keys[1:])
+            frequent = _among(pairs, folder, "frequent2") & (pieces[:-1] == pieces[1:])
+            at = np.flatnonzero(frequent)
+            _, first, n = np.unique(pairs[at], return_index=True, return_counts=True)
+            at = at[first]
+            yield pa.record_batch([_signed(keys[at]), _signed(keys[at + 1]), pa.nulls(len(at), pa.int64()), pa.array(n)], ["w1", "w2", "w3", "n"])
+            at = np.flatnonzero(frequent[:-1] & frequent[1:])
+            _, first, n = np.unique(pair_keys(pairs[at], keys[at + 2]), return_index=True, return_counts=True)
             at = at[first]
-            yield pa.record_batch([*(_signed(words.keys[at + k]) for k in range(level)), pa.array(counts)], [*(f"w{k + 1}" for k in range(level)), "n"])
+            yield pa.record_batch([*(_signed(keys[at + k]) for k in range(3)), pa.array(n)], ["w1", "w2", "w3", "n"])
 
     return run
 
@@ -163,11 +200,11 @@ def _totals(folder: str):
     """How often every candidate stands in the task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in words_of(batches):
+        for keys, pieces in words_of(batches):
             for batch in read_stored(folder, "tries"):
                 for ids, known, base, check, ends in zip(*(c.to_pylist() for c in batch.columns)):
                     arrays = (np.frombuffer(x, t) for x, t in ((known, np.uint64), (base, np.int32), (check, np.int32), (ends, np.int32)))
-                    counts = PhraseTrie(*arrays).counts(words.keys, words.pieces, LONGEST)
+                    counts = PhraseTrie(*arrays).counts(keys, pieces, LONGEST)
                     seen = np.flatnonzero(counts)
                     yield pa.record_batch([np.frombuffer(ids, np.int64)[seen], counts[seen]], ["id", "n"])
 
@@ -195,20 +232,21 @@ def collocations(docs: DataFrame, folder: str, least: int = 10, most: int = 2000
     """
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     words = texts.mapInArrow(_counted, "w1 long, lang string, word binary, n long")
-    words = stored(words.groupBy("w1").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n")), folder, "words")
-    levels = [stored(words.where(F.col("n") >= least), folder, "level1")]
-    for level in range(2, LONGEST + 1):
-        own = [f"w{k + 1}" for k in range(level)]
-        found = texts.mapInArrow(_candidates(folder, level), ", ".join(f"{w} long" for w in own) + ", n long")
-        found = found.groupBy(*own).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(*own, F.xxhash64(*own).alias("id"))
-        levels.append(stored(found, folder, f"level{level}"))
-    phrases = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels[1:])
+    words = stored(words.groupBy("w1", "lang", "word").agg(F.sum("n").alias("n")), folder, "words")
+    frequent = words.where(F.col("n") >= least)
+    stored(frequent.select(F.col("w1").alias("key")), folder, "frequent1")
+    # A task sends each key once, so there is nothing to combine before the shuffle.
+    pairs = texts.mapInArrow(_pairs(folder), "key long, n int").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    stored(pairs.where(F.col("n") >= least).select("key"), folder, "frequent2")
+    phrases = texts.mapInArrow(_phrases(folder), "w1 long, w2 long, w3 long, n long").groupBy("w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    phrases = phrases.where(F.col("n") >= least).select("w1", "w2", "w3", F.when(F.col("w3").isNull(), _id("w1", "w2")).otherwise(_id("w1", "w2", "w3")).alias("id"))
+    phrases = stored(phrases, folder, "phrases")
     shards = phrases.count() // SHARD + 1
     built = phrases.groupBy(F.pmod("id", F.lit(shards)).alias("shard")).applyInArrow(_built, "ids binary, words binary, base binary, check binary, ends binary")
     stored(built, folder, "tries")
     totals = texts.mapInArrow(_totals(folder), "id long, n long").groupBy("id").agg(F.sum("n").alias("a"))
     counted = stored(phrases.join(totals, "id"), folder, "counted")
-    return _ranked(_scored(counted, levels[0], inside), levels[0], words, most)
+    return _ranked(_scored(counted, frequent, inside), frequent, words, most)
 
 
 def _scored(counted: DataFrame, words: DataFrame, inside: int) -> DataFrame:
