@@ -1,11 +1,11 @@
 """Collocations: phrases whose words stand together more often than apart.
 
 Phrases are mined level by level. A phrase can only be frequent if the two phrases
-that it is made of (without its last word, without its first) are. So pairs of
-frequent words are found first, by hashes alone, and then the candidates: pairs whose
-hash is frequent and triples of two such pairs. They are counted exactly in one last
-pass, where a trie of candidates runs over all places of a text at once and the
-counts of its end states are summed over the partitions.
+that it is made of (without its last word, without its first) are. So tasks send the
+pairs of frequent words that they see, and then the triples of two frequent pairs, as
+compressed sorted numbers; those that all tasks together have seen often enough are
+the candidates. One last pass counts them exactly: a trie of candidates runs over all
+places of a text at once, and the counts of its end states are summed over the tasks.
 
 Candidates are cut into shards of bounded size, each with a trie of its own, which
 tasks read one after the other. Words are 64-bit hashes that include the language,
@@ -19,17 +19,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcredit.functions.sizing import broadcast_if_small
-from mixcredit.llm.frames import SpanHashes, mixed, read_stored, stored, text_batches
+from mixcredit.llm.exact_copies import golomb_coded, golomb_decoded
+from mixcredit.llm.frames import SpanHashes, mixed, numbered, read_stored, stored, text_batches
 from mixcredit.llm.phrase_trie import PhraseTrie
 
 LONGEST = 3
 HELD = 1 << 21  # words that a task looks at together
 KNOWN = 1 << 22  # keys looked up together
-SENT = 1 << 17  # keys in an Arrow batch
+OWNED = 1 << 23  # places whose phrases one task adds up
+LEAST_OWNERS = 32
 SHARD = 1 << 20  # phrases of one trie
 HASHED = 1 << 16
 
@@ -37,7 +39,7 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[list(b" \t")] = 1
 KINDS[list(b".,;:!?\n\v\f\r")] = 2
 _BYTES = np.random.default_rng(12).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
+_FACTOR = 0xC2B2AE3D27D4EB4F
 
 
 class Words(NamedTuple):
@@ -131,58 +133,79 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found()
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * _NEXT + second)
-
-
-def _among(keys: np.ndarray, folder: str, name: str) -> np.ndarray:
-    """Which keys are in column ``key`` of a stored table."""
-    found, held, n = np.zeros(len(keys), bool), [], 0
+def _looked_up(keys: np.ndarray, folder: str, name: str) -> np.ndarray:
+    """The number that a stored table (key, number) gives each key, or 0."""
+    numbers, held, n = np.zeros(len(keys), np.int64), [], 0
 
     def look() -> None:
-        known = np.sort(np.concatenate(held).view(np.uint64))
-        found[known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys] = True
-
-    for batch in read_stored(folder, name, ["key"]):
-        held.append(np.asarray(batch.column(0)))
+        known, own = np.concatenate(held, axis=1)
+        order = np.argsort(known)
+        known, own = known[order], own[order]
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        np.copyto(numbers, own[place], where=known[place] == keys)
+
+    for batch in read_stored(folder, name, ["key", "number"]):
+        held.append(np.stack([np.asarray(c) for c in batch.columns]))
         n += batch.num_rows
         if n >= KNOWN:
             look()
             held, n = [], 0
     if n:
         look()
-    return found
+    return numbers
+
+
+class Codes(NamedTuple):
+    """Phrases as whole numbers: the number of all words but the last, times
+    ``size``, plus that of the last. For the exchange they are spread evenly over
+    0 to 2**bits by an odd factor, which can be undone."""
+
+    size: int
+    bits: int
+    owners: int
 
+    def spread(self, codes: np.ndarray, back: bool = False) -> np.ndarray:
+        factor = pow(_FACTOR, -1, 1 << self.bits) if back else _FACTOR % (1 << self.bits)
+        return codes * np.uint64(factor) & np.uint64((1 << self.bits) - 1)
 
-def _pairs(folder: str):
-    """Keys of all pairs of frequent words, with the number of places in the task."""
+    def edge(self, owner: int) -> int:
+        return (owner << self.bits) // self.owners
+
+
+def _seen(folder: str, codes: Codes, level: int, least: int):
+    """For each owner, the candidates of ``level`` words that a task sees and how
+    often, up to ``least``."""
+    edges = np.array([codes.edge(i) for i in range(codes.owners)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, pieces in words_of(batches):
-            frequent = _among(keys, folder, "frequent1")
-            at = np.flatnonzero(frequent[:-1] & frequent[1:] & (pieces[:-1] == pieces[1:]))
-            found, n = np.unique(pair_keys(keys[at], keys[at + 1]), return_counts=True)
-            for i in range(0, len(found), SENT):
-                yield pa.record_batch([_signed(found[i:i + SENT]), pa.array(n[i:i + SENT].astype(np.int32))], ["key", "n"])
+            words = _looked_up(keys.view(np.int64), folder, "frequent1")
+            found, there = words[:-1] * codes.size + words[1:], (words[:-1] > 0) & (words[1:] > 0) & (pieces[:-1] == pieces[1:])
+            if level == 3:
+                pairs = np.zeros(len(found), np.int64)
+                pairs[there] = _looked_up(found[there], folder, "frequent2")
+                found, there = pairs[:-1] * codes.size + words[2:], (pairs[:-1] > 0) & (pairs[1:] > 0)
+            values, n = np.unique(codes.spread(found[there].view(np.uint64)), return_counts=True)
+            cuts = np.searchsorted(values, edges[1:])
+            times = np.minimum(n, least).astype(np.int32)
+            for owner, (own, often) in enumerate(zip(np.split(values, cuts), np.split(times, cuts))):
+                if len(own):
+                    yield pa.record_batch([[owner], [golomb_coded(own - edges[owner])], [often.tobytes()]], ["owner", "codes", "times"])
 
     return run
 
 
-def _phrases(folder: str):
-    """The frequent pairs, and triples that consist of two of them, with the number of places in the task."""
+def _often(codes: Codes, least: int):
+    """An owner's candidates that all tasks together have seen often enough."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, pieces in words_of(batches):
-            pairs = pair_keys(keys[:-1], keys[1:])
-            frequent = _among(pairs, folder, "frequent2") & (pieces[:-1] == pieces[1:])
-            at = np.flatnonzero(frequent)
-            _, first, n = np.unique(pairs[at], return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.record_batch([_signed(keys[at]), _signed(keys[at + 1]), pa.nulls(len(at), pa.int64()), pa.array(n)], ["w1", "w2", "w3", "n"])
-            at = np.flatnonzero(frequent[:-1] & frequent[1:])
-            _, first, n = np.unique(pair_keys(pairs[at], keys[at + 2]), return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.record_batch([*(_signed(keys[at + k]) for k in range(3)), pa.array(n)], ["w1", "w2", "w3", "n"])
+    def run(parts: pa.Table) -> pa.Table:
+        values = np.concatenate([golomb_decoded(c) for c in parts["codes"].to_pylist()])
+        times = np.frombuffer(b"".join(parts["times"].to_pylist()), np.int32)
+        order = np.argsort(values)
+        values = values[order]
+        first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+        often = values[first][np.add.reduceat(times[order], first, dtype=np.int64) >= least]
+        return pa.table({"key": pa.array(codes.spread(often + np.uint64(codes.edge(parts["owner"][0].as_py())), back=True).view(np.int64))})
 
     return run
 
@@ -191,8 +214,8 @@ def _built(phrases: pa.Table) -> pa.Table:
     """The trie of one shard as a row of binary columns."""
     columns = [phrases[f"w{k + 1}"] for k in range(LONGEST)]
     lengths = sum(np.asarray(c.is_valid()).astype(np.int64) for c in columns)
-    trie = PhraseTrie.of(np.stack([np.asarray(c.fill_null(0)).view(np.uint64) for c in columns], axis=1), lengths)
-    arrays = {"ids": np.asarray(phrases["id"]), "words": trie.words, "base": trie.base, "check": trie.check, "ends": trie.ends}
+    trie = PhraseTrie.of(np.stack([np.asarray(c.fill_null(0)) for c in columns], axis=1), lengths)
+    arrays = {"ids": np.asarray(phrases["number"]), "words": trie.words, "base": trie.base, "check": trie.check, "ends": trie.ends}
     return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in arrays.items()})
 
 
@@ -201,21 +224,17 @@ def _totals(folder: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, pieces in words_of(batches):
+            words = _looked_up(keys.view(np.int64), folder, "frequent1")
             for batch in read_stored(folder, "tries"):
                 for ids, known, base, check, ends in zip(*(c.to_pylist() for c in batch.columns)):
-                    arrays = (np.frombuffer(x, t) for x, t in ((known, np.uint64), (base, np.int32), (check, np.int32), (ends, np.int32)))
-                    counts = PhraseTrie(*arrays).counts(keys, pieces, LONGEST)
+                    trie = PhraseTrie(np.frombuffer(known, np.int64), *(np.frombuffer(x, np.int32) for x in (base, check, ends)))
+                    counts = trie.counts(words, pieces, LONGEST)
                     seen = np.flatnonzero(counts)
-                    yield pa.record_batch([np.frombuffer(ids, np.int64)[seen], counts[seen]], ["id", "n"])
+                    yield pa.record_batch([np.frombuffer(ids, np.int64)[seen], counts[seen]], ["number", "a"])
 
     return run
 
 
-def _id(*words: str) -> Column:
-    """Identity of a phrase given its words' columns; a word is its own."""
-    return F.col(words[0]) if len(words) == 1 else F.xxhash64(*words)
-
-
 def collocations(docs: DataFrame, folder: str, least: int = 10, most: int = 2000, inside: int = 50) -> DataFrame:
     """The ``most`` strongest collocations of two or three words in each language.
 
@@ -233,48 +252,56 @@ def collocations(docs: DataFrame, folder: str, least: int = 10, most: int = 2000
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     words = texts.mapInArrow(_counted, "w1 long, lang string, word binary, n long")
     words = stored(words.groupBy("w1", "lang", "word").agg(F.sum("n").alias("n")), folder, "words")
-    frequent = words.where(F.col("n") >= least)
-    stored(frequent.select(F.col("w1").alias("key")), folder, "frequent1")
-    # A task sends each key once, so there is nothing to combine before the shuffle.
-    pairs = texts.mapInArrow(_pairs(folder), "key long, n int").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
-    stored(pairs.where(F.col("n") >= least).select("key"), folder, "frequent2")
-    phrases = texts.mapInArrow(_phrases(folder), "w1 long, w2 long, w3 long, n long").groupBy("w1", "w2", "w3").agg(F.sum("n").alias("n"))
-    phrases = phrases.where(F.col("n") >= least).select("w1", "w2", "w3", F.when(F.col("w3").isNull(), _id("w1", "w2")).otherwise(_id("w1", "w2", "w3")).alias("id"))
-    phrases = stored(phrases, folder, "phrases")
+    frequent = numbered(words.where(F.col("n") >= least).withColumnRenamed("w1", "key"), folder, "frequent1")
+    size, places = words.agg(F.count(F.when(F.col("n") >= least, 1)) + 1, F.coalesce(F.sum("n"), F.lit(0))).first()
+
+    def often(level: int, heads: int) -> DataFrame:
+        codes = Codes(size, max(8, (heads * size).bit_length()), max(LEAST_OWNERS, places // OWNED))
+        seen = texts.mapInArrow(_seen(folder, codes, level, least), "owner long, codes binary, times binary")
+        return seen.groupBy("owner").applyInArrow(_often(codes, least), "key long")
+
+    head, last = F.expr(f"key div {size}"), F.expr(f"key % {size}")
+    pairs = numbered(often(2, size), folder, "frequent2")
+    triples = stored(often(3, pairs.count() + 1).select(head.alias("number"), last.alias("w3")), folder, "frequent3")
+    pairs = pairs.select("number", head.alias("w1"), last.alias("w2"))
+    phrases = pairs.withColumn("w3", F.lit(None).cast("long")).unionByName(pairs.join(triples, "number"))
+    phrases = numbered(phrases.drop("number"), folder, "phrases")
     shards = phrases.count() // SHARD + 1
-    built = phrases.groupBy(F.pmod("id", F.lit(shards)).alias("shard")).applyInArrow(_built, "ids binary, words binary, base binary, check binary, ends binary")
+    built = phrases.groupBy((F.col("number") % shards).alias("shard")).applyInArrow(_built, "ids binary, words binary, base binary, check binary, ends binary")
     stored(built, folder, "tries")
-    totals = texts.mapInArrow(_totals(folder), "id long, n long").groupBy("id").agg(F.sum("n").alias("a"))
-    counted = stored(phrases.join(totals, "id"), folder, "counted")
-    return _ranked(_scored(counted, frequent, inside), frequent, words, most)
+    totals = texts.mapInArrow(_totals(folder), "number long, a long").groupBy("number").agg(F.sum("a").alias("a"))
+    counted = stored(phrases.join(totals, "number"), folder, "counted")
+    return _ranked(_scored(counted, frequent, size, inside), frequent, words, most)
 
 
-def _scored(counted: DataFrame, words: DataFrame, inside: int) -> DataFrame:
+def _scored(counted: DataFrame, words: DataFrame, size: int, inside: int) -> DataFrame:
     """Counted phrases with the places of their parts at the weakest cut."""
     three = F.col("w3").isNotNull()
+    part = lambda a, b=None: F.col(a) * size + (F.lit(0) if b is None else F.col(b))
     cut = lambda k, left, right: F.struct(F.lit(k).alias("k"), left.alias("left"), right.alias("right"))
-    cuts = F.when(three, F.array(cut(1, _id("w1"), _id("w2", "w3")), cut(2, _id("w1", "w2"), _id("w3")))).otherwise(F.array(cut(1, _id("w1"), _id("w2"))))
-    parts = words.select(F.col("w1").alias("part"), "n").union(counted.where(~three).select("id", "a"))
+    cuts = F.when(three, F.array(cut(1, part("w1"), part("w2", "w3")), cut(2, part("w1", "w2"), part("w3")))).otherwise(F.array(cut(1, part("w1"), part("w2"))))
+    parts = words.select((F.col("number") * size).alias("part"), "n").union(counted.where(~three).select(part("w1", "w2"), "a"))
     parts = broadcast_if_small(parts)
     rows = counted.select("*", F.inline(cuts))
     rows = rows.join(parts.select(F.col("part").alias("left"), F.col("n").alias("l")), "left").join(parts.select(F.col("part").alias("right"), F.col("n").alias("r")), "right")
     # Whole numbers of up to 38 digits: products may need more than 64 bits.
     whole = lambda c: f"cast({c} as decimal(14, 0))"
     score = F.expr(f"cast(1000000 as decimal(7, 0)) * {whole('a')} * {whole('a')} div ({whole('l')} * {whole('r')})")
-    weakest = rows.withColumn("score", score).groupBy("id", "w1", "w2", "w3", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    around = counted.where(three).select(F.explode(F.array(_id("w1", "w2"), _id("w2", "w3"))).alias("id"), F.col("a").alias("longer"))
-    around = around.groupBy("id").agg(F.max("longer").alias("longer"))
-    kept = weakest.join(around, "id", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
+    weakest = rows.withColumn("score", score).groupBy("w1", "w2", "w3", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    around = counted.where(three).select(F.explode(F.array(part("w1", "w2"), part("w2", "w3"))).alias("part"), F.col("a").alias("longer"))
+    around = around.groupBy("part").agg(F.max("longer").alias("longer"))
+    kept = weakest.withColumn("part", F.when(F.col("w3").isNull(), part("w1", "w2"))).join(around, "part", "left")
+    kept = kept.where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
     return kept.select("w1", "w2", "w3", "a", "cut.l", "cut.r", "cut.score")
 
 
 def _ranked(scored: DataFrame, frequent: DataFrame, words: DataFrame, most: int) -> DataFrame:
-    names = broadcast_if_small(frequent.select("w1", F.col("word").cast("string").alias("word")))
+    names = broadcast_if_small(frequent.select("number", F.col("word").cast("string").alias("word")))
     for k in range(LONGEST):
-        own = names.select(F.col("w1").alias(f"w{k + 1}"), F.col("word").alias(f"word{k + 1}"))
+        own = names.select(F.col("number").alias(f"w{k + 1}"), F.col("word").alias(f"word{k + 1}"))
         scored = scored.join(own, f"w{k + 1}", "left")
     phrase = F.concat_ws(" ", *(f"word{k + 1}" for k in range(LONGEST)))
-    scored = scored.join(broadcast_if_small(frequent.select("w1", "lang")), "w1").withColumn("phrase", phrase)
+    scored = scored.join(broadcast_if_small(frequent.select(F.col("number").alias("w1"), "lang")), "w1").withColumn("phrase", phrase)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     first = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))

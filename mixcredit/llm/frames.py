@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyarrow import dataset, fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 TEXT_ROWS = 256
 HASHES_KEPT = 1_000_000
@@ -25,6 +26,18 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``df`` with a column ``number`` that counts its rows from 1 without gaps."""
+    rows = stored(df.withColumn("__at", F.monotonically_increasing_id()), folder, f"{name}_rows")
+    part = F.shiftright("__at", 33)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    # A row per task that wrote rows: few enough for one ordered sum.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    found = rows.join(F.broadcast(starts), part == F.col("part"))
+    return stored(found.select(*df.columns, (F.col("start") + F.col("__at").bitwiseAND((1 << 33) - 1) + 1).alias("number")), folder, name)
+
+
 def read_stored(folder: str, name: str, columns: list[str] | None = None) -> Iterator[pa.RecordBatch]:
     """Batches of a table that ``stored`` wrote, read inside a task. What every
     task needs but no one can hold at once is read this way, batch by batch,
