@@ -19,12 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcredit.functions.sizing import broadcast_if_small
 from mixcredit.llm.exact_copies import golomb_coded, golomb_decoded
-from mixcredit.llm.frames import SpanHashes, mixed, numbered, read_stored, stored, text_batches
+from mixcredit.llm.frames import mixed, numbered, read_stored, span_keys, stored, text_batches
 from mixcredit.llm.phrase_trie import PhraseTrie
 
 LONGEST = 3
@@ -33,12 +34,10 @@ KNOWN = 1 << 22  # keys looked up together
 OWNED = 1 << 23  # places whose phrases one task adds up
 LEAST_OWNERS = 32
 SHARD = 1 << 20  # phrases of one trie
-HASHED = 1 << 16
 
 KINDS = np.zeros(256, np.uint8)
 KINDS[list(b" \t")] = 1
 KINDS[list(b".,;:!?\n\v\f\r")] = 2
-_BYTES = np.random.default_rng(12).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = 0xC2B2AE3D27D4EB4F
 
 
@@ -63,26 +62,17 @@ def split_words(texts: list[bytes | None], salts: np.ndarray) -> Words:
     starts, ends = edges[::2], edges[1::2]
     before = np.searchsorted(starts, np.cumsum([0] + [len(t or b"") + 1 for t in texts]))
     text = np.repeat(np.arange(len(texts)), np.diff(before))
-    keys = np.empty(len(starts), np.uint64)
-    for i in range(0, len(starts), HASHED):
-        own = slice(i, i + HASHED)
-        begin, end = starts[i], ends[own][-1]
-        keys[own] = SpanHashes(_BYTES[values[begin:end]])(starts[own] - begin, ends[own] - begin)
+    keys = span_keys(values, starts, ends)
     separators = np.cumsum(kinds == 2, dtype=np.int32)
     return Words(mixed(keys ^ salts[text]), separators[starts], text, starts, ends, letters)
 
 
-def hash_of(name: str) -> int:
-    values = np.frombuffer(name.encode() + b"\n", np.uint8)
-    return int(SpanHashes(_BYTES[values])(np.array([0]), np.array([len(values)]))[0])
-
-
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
     """Languages and words of a few texts at a time."""
     salts: dict[str, int] = {}
     for batch, texts in text_batches(batches):
         langs = batch.column(1)
-        salts.update((x, hash_of(x)) for x in langs.unique().to_pylist() if x not in salts)
+        salts.update((x, xxhash.xxh3_64_intdigest(x)) for x in langs.unique().to_pylist() if x not in salts)
         yield langs, split_words(texts, np.array([salts[x] for x in langs.to_pylist()], np.uint64))
 
 

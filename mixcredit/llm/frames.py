@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 TEXT_ROWS = 256
 HASHES_KEPT = 1_000_000
+SPANS = 1 << 16
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -93,6 +94,19 @@ class SpanHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * self._down[starts])
 
 
+_BYTES = np.random.default_rng(12).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def span_keys(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of each span; spans come in order and don't overlap."""
+    keys = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), SPANS):
+        own = slice(i, i + SPANS)
+        begin, end = starts[i], ends[own][-1]
+        keys[own] = SpanHashes(_BYTES[letters[begin:end]])(starts[own] - begin, ends[own] - begin)
+    return keys
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on all others."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

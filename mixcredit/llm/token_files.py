@@ -12,7 +12,6 @@ end id; ``<name>.docs.arrow`` beside each file has their ids and lengths.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,17 +24,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mixcredit.llm.frames import segments, stored, text_batches
+from mixcredit.llm.frames import segments, span_keys, stored, text_batches
 
 SEQUENCE = 2048
 BATCH = 64
 END_ID = 0
-PARTS_KEPT = 150_000
+PARTS_KEPT = 400_000
 JOINED = 1000
-# A space before a character that is no white space always starts a new unit
-# of a byte-level vocabulary, so texts can be encoded part by part there.
-UNSAFE = re.compile(r" (?:\s|$)")
-PART = re.compile(r" (?=\S)")
+# A byte-level vocabulary splits texts into units before it merges bytes. A new one
+# always starts at a space before visible ASCII or before the first byte of a longer
+# character (but for those that other kinds of space begin with), and between ASCII
+# letters or digits and punctuation, unless an apostrophe comes first.
+STARTS, LETTERS, MARKS = np.zeros((3, 256), bool)
+STARTS[0x21:0x7F] = STARTS[0xC3:0xF5] = True
+STARTS[0xE1:0xE4] = False
+LETTERS[[c for c in range(128) if chr(c).isalnum()]] = True
+MARKS[0x21:0x7F] = ~LETTERS[0x21:0x7F]
+ENDING = MARKS.copy()
+ENDING[ord("'")] = False
 
 
 class PartEncoder:
@@ -43,46 +49,70 @@ class PartEncoder:
 
     New parts are encoded many at a time as one text. The tokens of a byte-level
     vocabulary cover its bytes without gaps, so their lengths tell where each
-    part's ids end.
+    part's ids end. Texts with special tokens in them are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [str(t).encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.codes: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, parts: set[str]) -> None:
-        new = list(parts.difference(self.codes))
-        if not new:
-            return
-        if len(self.codes) + len(new) > PARTS_KEPT:
-            self.codes.clear()
-            self.ids, self.ends, new = self.ids[:0], self.ends[:1], list(parts)
-        ids = np.concatenate(self._encode([" " + " ".join(new[i:i + JOINED]) for i in range(0, len(new), JOINED)]))
-        bytes_before = np.cumsum(np.fromiter(map(len, map(str.encode, new)), np.int64, len(new)) + 1)
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-        self.ends = np.r_[self.ends, len(self.ids) + np.searchsorted(np.cumsum(self.sizes[ids]), bytes_before) + 1]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes: dict[int, int] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    def _learn(self, keys: list[int], parts: list[bytes]) -> None:
+        """Keep the ids of new parts. Only those that start a unit may follow each other."""
+        joins = np.array([len(p) > 1 and p[0] == 32 and STARTS[p[1]] for p in parts])
+        order = np.flatnonzero(joins).tolist() + np.flatnonzero(~joins).tolist()
+        n = int(joins.sum())
+        texts = [b"".join(parts[k] for k in order[i:min(n, i + JOINED)]) for i in range(0, n, JOINED)] + [parts[k] for k in order[n:]]
+        ids = np.concatenate(self._encode(texts))
+        sizes = np.cumsum(np.fromiter((len(parts[k]) for k in order), np.int64, len(order)))
+        self.codes.update(zip((keys[k] for k in order), range(len(self.codes), len(self.codes) + len(order))))
+        self.ends = np.r_[self.ends, len(self.ids) + np.searchsorted(np.cumsum(self.sizes[ids]), sizes) + 1]
         self.ids = np.concatenate([self.ids, ids])
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+    def _by_parts(self, texts: list[bytes]) -> list[np.ndarray]:
+        letters = b"".join(texts)
+        if not letters:
+            return [self.ids[:0]] * len(texts)
+        values = np.frombuffer(letters, np.uint8)
+        edges = np.cumsum([0, *map(len, texts)])
+        inner = edges[edges < len(values)]
+        before, after = np.append(np.uint8(0), values[:-1]), np.append(values[1:], np.uint8(0))
+        cut = (values == 32) & STARTS[after]
+        cut[inner - 1] = False  # a text's last space belongs to what precedes it
+        cut |= LETTERS[before] & MARKS[values] | ENDING[before] & LETTERS[values]
+        cut[inner] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(values))
+        keys, first, place = np.unique(span_keys(values, starts, ends), return_index=True, return_inverse=True)
+        if len(self.codes) > PARTS_KEPT:
+            self._forget()
+        listed = keys.tolist()
+        new = [k for k, key in enumerate(listed) if key not in self.codes]
+        if new:
+            self._learn([listed[k] for k in new], [letters[starts[first[k]]:ends[first[k]]] for k in new])
+        codes = np.fromiter(map(self.codes.__getitem__, listed), np.int64, len(listed))[place]
+        sizes = self.ends[codes + 1] - self.ends[codes]
+        ids = self.ids[segments(self.ends[codes], sizes)]
+        places = np.r_[0, np.cumsum(sizes)][np.searchsorted(starts, edges)]
+        return [ids[a:b] for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text, the end id included."""
-        parts = [PART.split(t) if UNSAFE.search(t) else t.split(" ") for t in texts]
-        heads = self._encode([own.pop(0) for own in parts])
-        self._learn(set().union(*parts))
-        out = []
-        for head, own in zip(heads, parts):
-            codes = np.fromiter(map(self.codes.__getitem__, own), np.int64, len(own))
-            ids = self.ids[segments(self.ends[codes], self.ends[codes + 1] - self.ends[codes])]
-            out.append(np.concatenate([head, ids, np.array([END_ID], np.uint32)]))
-        return out
+        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
+        found = self._by_parts(texts)
+        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
+            found[i] = ids
+        return [np.append(ids, np.uint32(END_ID)) for ids in found]
 
 
 class SequenceWriter:
@@ -126,7 +156,7 @@ def _write_files(tokenizer: str, folder: str):
             if writer is None:
                 sink = store[0].open_output_stream(f"{store[1]}/{name}.arrow")
                 writer = SequenceWriter(sink, dtype)
-            for ids in encode([(t or b"").decode() for t in texts]):
+            for ids in encode([t or b"" for t in texts]):
                 writer.append(ids)
                 lengths.append(len(ids))
             doc_ids.append(batch.column(0))

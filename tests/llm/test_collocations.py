@@ -31,7 +31,7 @@ def by_hand(rows, least, most, inside):
 
 @pytest.mark.parametrize("held, known, shard", [(1 << 21, 1 << 22, 1 << 20), (300, 20, 30)])
 def test_same_as_by_hand(spark, tmp_path, monkeypatch, held, known, shard):
-    for name, value in (("HELD", held), ("KNOWN", known), ("SHARD", shard), ("HASHED", 100), ("OWNED", shard * 10)):
+    for name, value in (("HELD", held), ("KNOWN", known), ("SHARD", shard), ("OWNED", shard * 10)):
         monkeypatch.setattr(co, name, value)
     rng = random.Random(7)
     vocabulary = ["the", "The", "of", "é", "É", "New", "york", "city", "\x00", "a b", "ß"] + [f"w{i}" for i in range(30)]

@@ -12,16 +12,18 @@ from mixcredit.llm import token_files as tf
 
 def whole_text_ids(texts):
     tokenizer = Tokenizer.from_file(tf.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("ab1!' \n\t\r\x0b\x1c\x85\xa0 　é漢ⅷ²")) | st.characters(codec="utf-8"), max_size=30), max_size=8))
+SPACES = "ab1!' \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000é漢ⅷ²"
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*SPACES, *"   ", "<|endoftext|>", "<|endof"]) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=8))
 def test_parts_give_the_ids_of_whole_texts(texts):
     encode = test_parts_give_the_ids_of_whole_texts.encode = getattr(test_parts_give_the_ids_of_whole_texts, "encode", None) or tf.PartEncoder(tf.default_tokenizer())
     if texts:
-        assert [x.tolist() for x in encode(texts)] == whole_text_ids(texts)
+        assert [x.tolist() for x in encode([t.encode() for t in texts])] == whole_text_ids(texts)
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path):
