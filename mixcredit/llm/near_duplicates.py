@@ -27,6 +27,7 @@ from mixcredit.llm.frames import SpanHashes, WordHashes, mixed, stored, text_bat
 CHUNKS = 10
 CHUNK = 7
 GROUP_SHINGLES = 1_000_000
+HUBS = 32
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**63, CHUNKS * CHUNK, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,9 +106,13 @@ def _meetings(classes: DataFrame, folder: str) -> DataFrame:
 
 
 def _linked(size: int, percent: int):
-    """Links inside a group, decided on full shingle sets. An inverted index
-    of each set's rarest shingles finds the pairs that can reach the threshold;
-    pairs that earlier links already connect are passed over."""
+    """Links inside a group, decided on full shingle sets.
+
+    First every set is compared with a few others, the hubs, which connects most
+    of a large group in linear time. Then an inverted index of each set's rarest
+    shingles finds the pairs that can reach the threshold; pairs that earlier links
+    already connect are passed over, and so are shingles that only connected sets have.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         words, ids = WordHashes(), np.asarray(table["id"])
@@ -119,18 +124,35 @@ def _linked(size: int, percent: int):
         alone = int((counts == 1).sum())  # codes below this are in one set only
         order = np.argsort(lengths, kind="stable").tolist()
         rare = [s[: n - -(-percent * n // 100) + 1] for s, n in zip(sets, lengths.tolist())]
+        root, links = np.arange(len(ids)), []
+        members, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+        left = np.arange(len(ids))
+        for _ in range(HUBS if len(ids) > HUBS else 0):
+            if not len(left):
+                break
+            hub, inside = int(left[len(left) // 2]), np.zeros(len(counts), bool)
+            inside[sets[hub]] = True
+            both = np.bincount(owners[inside[members]], minlength=len(ids))
+            near = np.flatnonzero(100 * both >= percent * (lengths + lengths[hub] - both))
+            links += [(ids[hub], ids[y]) for y in near.tolist() if y != hub]
+            root[np.isin(root, root[near])] = root[hub]
+            left = np.setdiff1d(left, near)
         rare = [s[s >= alone] for s in rare]
+        held, holders = np.concatenate(rare), root[np.repeat(np.arange(len(rare)), [len(r) for r in rare])]
+        least, most = np.full(len(counts), len(ids)), np.full(len(counts), -1)
+        np.minimum.at(least, held, holders)
+        np.maximum.at(most, held, holders)
+        rare = [r[least[r] < most[r]] for r in rare]
         holders = np.repeat(order, [len(rare[x]) for x in order])
         held = np.concatenate([rare[x] for x in order])
         holders = holders[np.argsort(held, kind="stable")]
         begin = np.searchsorted(np.sort(held), np.arange(len(counts) + 1))
         filled = begin.copy()
         shared = [set(s[s >= alone].tolist()) for s in sets]
-        root, links = np.arange(len(ids)), []
         for x in order:
             n = int(lengths[x])
             met = np.concatenate([holders[begin[r]:filled[r]] for r in rare[x]] or [holders[:0]])
-            others, hits = np.unique(met[(100 * lengths[met] >= percent * n) & (root[met] != x)], return_counts=True)
+            others, hits = np.unique(met[(100 * lengths[met] >= percent * n) & (root[met] != root[x])], return_counts=True)
             others = others[np.argsort(-hits, kind="stable")]
             while len(others):
                 y, others = int(others[0]), others[1:]
