@@ -5,9 +5,9 @@ in turn, each marginal's groups are scaled to their target share, until all
 shares hold together. A document is then sampled with a probability
 proportional to its cell's weight; the cell that needs most is kept whole.
 
-Only totals per combination of named groups are raked. Their number is bounded
-by the targets given, not by the data: all values without a target of their own
-share the rest.
+Only totals per combination of named groups are raked. Their number is bounded, not
+growing with the data: values without a target of their own share the rest. Sources
+get tempered targets unless others are given, so that no single one dominates.
 """
 
 from __future__ import annotations
@@ -31,12 +31,27 @@ TOPICS = {
 
 # Shares of tokens; what is left over goes to all other values together.
 TARGETS = {
-    "source": {"src0": 0.15},
-    "lang": {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11},
+    "lang": {"en": 0.54, "de": 0.17, "fr": 0.17, "es": 0.11},
     "topic": {"legal": 0.03, "contact": 0.02},
 }
 
 
+# Sources with a target of their own: those with the most tokens.
+SOURCES = 200
+# Their shares are in proportion to this power of their tokens.
+POWER = 0.5
+
+
+def tempered(totals: DataFrame, power: float = POWER, most: int = SOURCES) -> dict[str, float]:
+    """Target shares of the ``most`` largest sources, given (source, tokens). The rest
+    counts as one more source."""
+    named = totals.where("source is not null and tokens > 0")
+    largest = {r["source"]: r["tokens"] for r in named.orderBy(F.desc("tokens"), "source").limit(most).collect()}
+    rest = (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())
+    total = sum(n ** power for n in [rest, *largest.values()]) or 1.0
+    return {name: n ** power / total for name, n in largest.items()}
+
+
 def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
     found = F.lit(None).cast("string")
     for name, pattern in reversed(topics.items()):
@@ -80,7 +95,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]]) -> dict[str, di
 
 def _product(start: Column, factors: dict[str, dict[str, float]]) -> Column:
     for name, own in factors.items():
-        start = start * F.coalesce(_of(own, F.col(name)), F.lit(0.0))
+        start = start * _of(own, F.col(name))
     return start
 
 
@@ -90,20 +105,24 @@ def mix_sources(docs: DataFrame, folder: str, targets: dict[str, dict[str, float
     Returns doc_id, source, lang, topic (the groups it counts for), n_tokens
     (its words), probability and kept. Among kept documents the expected token
     shares meet all targets as far as the corpus has such documents together.
-    Values without a target, null among them, form one group that gets the rest
-    of the share. The same doc_id and text give the same decision in every run; a
+    Sources get tempered shares if ``targets`` has none for them. Values without a
+    target, null among them, form one group that gets the rest of the share; where
+    nothing is left, none of its documents are kept. The same doc_id and text give the same decision in every run; a
     text without words weighs nothing and follows its cell, or is kept where its
     cell has no tokens. Columns named in ``carried`` are returned too, all others are
     ignored; an empty table gives an empty result.
     """
-    named = lambda c, name: F.when(c.isin(*targets[name]), c).otherwise(F.lit(REST)).alias(name)
     groups = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    rows = stored(docs.select("doc_id", *carried, *(named(c, name) for name, c in groups.items()), n_tokens.alias("n_tokens"), draw.alias("draw")), folder, "rows")
+    rows = stored(docs.select("doc_id", *carried, *(c.alias(name) for name, c in groups.items()), n_tokens.alias("n_tokens"), draw.alias("draw")), folder, "rows")
+    if "source" not in targets:
+        targets = {"source": tempered(rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))), **targets}
+    rows = rows.withColumns({name: F.when(F.col(name).isin(*targets[name]), F.col(name)).otherwise(F.lit(REST)) for name in groups})
     cells = stored(rows.groupBy(*groups).agg(F.sum("n_tokens").alias("tokens")).coalesce(1), folder, "cells")
     factors = rake(cells, {name: targets[name] for name in groups})
     weight = _product(F.lit(1.0), factors)
     most = cells.where("tokens > 0").agg(F.max(weight)).first()[0] or 1.0
-    probability = F.when(weight > 0, weight / most).otherwise(F.lit(1.0))
+    # Groups without tokens have no factor.
+    probability = F.coalesce(weight / most, F.lit(1.0))
     return rows.withColumn("probability", probability).withColumn("kept", F.col("draw") < F.col("probability")).drop("draw")

@@ -32,8 +32,8 @@ def test_rejected_rows_with_null_ids_go(spark):
 
 
 def test_sampling_decides_on_each_row(spark):
-    rows = [(None, words(f"t{i}x", 20), f"src{i % 2}", i) for i in range(400)]
+    rows = [(None, words(f"t{i}x", 20), f"src{i % 10 // 9}", i) for i in range(400)]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'en' as lang")
     mixed = cp.mixed(spark, docs, "")
     assert mixed.columns == docs.columns
-    assert 0 < mixed.where("source = 'src0'").count() < 100 and mixed.where("source = 'src1'").count() == 200
+    assert 0 < mixed.where("source = 'src0'").count() < 300 and mixed.where("source = 'src1'").count() == 40
