@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TEXT_ROWS = 256
+TEXT_BYTES = 1 << 20
 HASHES_KEPT = 1_000_000
 SPANS = 1 << 16
 
@@ -49,11 +51,16 @@ def read_stored(folder: str, name: str, columns: list[str] | None = None) -> Ite
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Short slices of each batch with their texts as UTF-8 bytes, so that
-    only a few texts are held as Python objects at a time."""
+    only a few texts, or a single long one, are held as Python objects at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, TEXT_ROWS):
-            part = batch.slice(start, TEXT_ROWS)
-            yield part, part.column(part.schema.get_field_index(column)).cast(pa.large_binary()).to_pylist()
+        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
+        sizes = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)))
+        start = 0
+        while start < batch.num_rows:
+            full = int(np.searchsorted(sizes, TEXT_BYTES + (sizes[start - 1] if start else 0)))
+            end = min(start + TEXT_ROWS, max(full, start + 1))
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
+            start = end
 
 
 class WordHashes(dict):

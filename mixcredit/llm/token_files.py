@@ -15,6 +15,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from mixcredit.llm.frames import segments, span_keys, stored, text_batches
 SEQUENCE = 2048
 BATCH = 64
 END_ID = 0
-PARTS_KEPT = 400_000
+PARTS_KEPT = 800_000
 JOINED = 1000
 # A byte-level vocabulary splits texts into units before it merges bytes. A new one
 # always starts at a space before visible ASCII or before the first byte of a longer
@@ -115,6 +116,13 @@ class PartEncoder:
         return [np.append(ids, np.uint32(END_ID)) for ids in found]
 
 
+@lru_cache(maxsize=1)
+def part_encoder(path: str) -> PartEncoder:
+    """The encoder of a Python worker, whose tasks come one after the other and
+    share the parts that it knows."""
+    return PartEncoder(path)
+
+
 class SequenceWriter:
     """Appends ids to one token file, a batch of whole sequences at a time."""
 
@@ -149,7 +157,7 @@ class SequenceWriter:
 def _write_files(tokenizer: str, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already keep every core busy
-        encode, store = PartEncoder(tokenizer), fs.FileSystem.from_uri(folder)
+        encode, store = part_encoder(tokenizer), fs.FileSystem.from_uri(folder)
         dtype = np.uint16 if encode.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         name, doc_ids, lengths, writer = uuid.uuid4().hex, [], [], None
         for batch, texts in text_batches(batches):
