@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcredit.config import CELL, DEFAULT_LABELS, SUMMARY_SUMS, Labels
-from mixcredit.functions.columns import is_sales, null_safe_join, outside, sum0
+from mixcredit.functions.columns import is_sales, nan_to_null, null_safe_join, outside, sum0
 from mixcredit.functions.sizing import broadcast_if_small
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -240,3 +240,26 @@ def refresh_impact(new: DataFrame, old: DataFrame, labels: Labels = DEFAULT_LABE
     out = sums.groupBy("model_id", "variable").agg(*[F.sum(c).alias(c) for c in ("old_units", "new_units", "old_revenue", "new_revenue")])
     return out.select("model_id", "variable", "old_units", "new_units", (F.col("new_units") - F.col("old_units")).alias("unit_change"),
                       "old_revenue", "new_revenue")
+
+
+def revenue_change_causes(detail: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """How much of each driver's change in net revenue against the year before comes
+    from units and how much from price.
+
+    Only weeks count that the series also has 52 weeks earlier. Units are valued at
+    the old price, the price change at the new units, so both effects add up to the
+    whole change. Each week meets its earlier one by grouping, not by a join.
+    """
+    series = ["model_id", "channel", "prodkey", "geogkey", "Geogname", "variable"]
+    units, price = nan_to_null("decomp_unit_adjust"), nan_to_null("net_price")
+    rows = detail.where(is_sales("product", labels.sales_marker) & outside("var_map", labels.fit_and_residual_roles) & units.isNotNull() & price.isNotNull())
+    weekly = rows.groupBy(*series, "week").agg(F.sum(units).alias("u"), F.max(price).alias("p"), F.max("mat").alias("mat"))
+    now = F.struct("u", "p", "mat")
+    both = weekly.select(*series, F.inline(F.array(
+        F.struct("week", now.alias("now"), F.lit(None).cast("struct<u:double,p:double,mat:string>").alias("before")),
+        F.struct(F.date_add("week", 364).alias("week"), F.lit(None).cast("struct<u:double,p:double,mat:string>").alias("now"), now.alias("before")))))
+    both = both.groupBy(*series, "week").agg(F.max("now").alias("now"), F.max("before").alias("before")).where("now is not null and before is not null")
+    total = lambda value, name: F.sum(F.expr(value)).alias(name)
+    return both.groupBy(*series, F.col("now.mat").alias("mat")).agg(
+        F.count(F.lit(1)).alias("weeks"), total("now.u * now.p", "revenue"), total("before.u * before.p", "prev_revenue"),
+        total("(now.u - before.u) * before.p", "unit_effect"), total("now.u * (now.p - before.p)", "price_effect"))

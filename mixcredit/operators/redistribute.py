@@ -29,6 +29,9 @@ cells that would multiply rows are set aside, so window groups stay small.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +42,9 @@ from mixcredit.config import (
     STANDARD_COLUMNS,
     Labels,
 )
-from mixcredit.functions.columns import is_sales, is_traffic, outside
+from mixcredit.functions.columns import is_sales, is_traffic, nan_to_null, outside
+from mixcredit.functions.sizing import broadcast_if_small
+from mixcredit.operators.standardize import WIDE_COLUMNS, valued
 
 POLICIES = ("quarantine", "error")
 
@@ -83,6 +88,15 @@ def _conflict_text():
     return F.concat(*parts)
 
 
+def _without_conflicts(rows: DataFrame, on_conflict: str) -> DataFrame:
+    """Rows of the cells that are not flagged as ``__bad``."""
+    if on_conflict not in POLICIES:
+        raise ValueError(f"unknown conflict policy {on_conflict!r}; use one of {POLICIES}")
+    if on_conflict == "error":
+        return rows.filter(F.when(F.col("__bad"), F.raise_error(_conflict_text())).isNull())
+    return rows.filter(~F.col("__bad"))
+
+
 def redistribute(
     std: DataFrame,
     labels: Labels = DEFAULT_LABELS,
@@ -99,8 +113,6 @@ def redistribute(
     its indirect units are kept. Pass ``clustered_by_cell=False`` for a standard
     table that is not hash-partitioned by cell (one read from storage, say).
     """
-    if on_conflict not in POLICIES:
-        raise ValueError(f"unknown conflict policy {on_conflict!r}; use one of {POLICIES}")
     base = list(labels.base_roles)
     role = F.col("var_map")
     traffic = F.col(_KIND) == "traffic"
@@ -129,11 +141,7 @@ def redistribute(
     # cell is dropped whole, so the totals of the cells kept are the same
     # as if they were taken after the filter.
     rows = rows.select("*", cell_conflict(labels).alias("__bad"), *totals)
-    bad = F.col("__bad")
-    if on_conflict == "error":
-        rows = rows.filter(F.when(bad, F.raise_error(_conflict_text())).isNull())
-    else:
-        rows = rows.filter(~bad)
+    rows = _without_conflicts(rows, on_conflict)
     rows = rows.withColumn("__contri", F.when(traffic, F.try_divide(bump, F.col("__actual_weekly"))))
     rows = rows.withColumn(
         "__unit", F.when(traffic & marketing, F.col("__traffic_weekly") * F.col("__contri"))
@@ -159,6 +167,16 @@ def redistribute(
         F.max(F.when(sales, F.lit(True))).over(cellvar).alias("__has_sales"),
     )
 
+    return _credited(rows, labels, null_direct_as_zero)
+
+
+def _credited(rows: DataFrame, labels: Labels, null_direct_as_zero: bool) -> DataFrame:
+    """Detail rows from long rows that carry their cell's totals (``__actual_weekly``,
+    ``__traffic_weekly``, ``__mkt``), their own share and units (``__contri``,
+    ``__unit``), and the same five of their driver's traffic row (``__c_...``)."""
+    role, bump, zero = F.col("var_map"), F.col("decomp_unit_bump"), F.lit(0.0)
+    traffic, sales = F.col(_KIND) == "traffic", F.col(_KIND) == "sales"
+    donor = traffic & outside(role, list(labels.base_roles))
     orphan = donor & F.col("__has_sales").isNull()
     rows = rows.withColumn(
         "__variant",
@@ -207,3 +225,64 @@ def redistribute(
         .otherwise(adjust * F.col("net_price"))
         .alias("decomp_NetRevenue_adjust"),
     )
+
+
+def attribute_rows(
+    wide: DataFrame,
+    kept: DataFrame,
+    drivers: list[str],
+    labels: Labels = DEFAULT_LABELS,
+    on_conflict: str = "quarantine",
+    null_direct_as_zero: bool = False,
+) -> DataFrame:
+    """``redistribute`` straight from the wide rows of ``priced_rows``.
+
+    A row's drivers stay together until the last step, so what is sorted by cell is
+    one row per product, geography and week, not one per driver. All rows of a model
+    have the same drivers. So a cell without conflicts that has observed traffic has
+    a single traffic row, and its sales rows take over that row's units as an array.
+    """
+    role, cell = F.col("var_map"), Window.partitionBy(*CELL)
+    credited = outside(role, labels.base_roles)
+    # Per model, which drivers have a role: 1 or 0 for each driver column.
+    flags = kept.groupBy("model_id").agg(*[
+        F.array(*[F.max(F.when(here & (F.col("variable") == d), 1.0).otherwise(0.0)) for d in drivers]).alias(name)
+        for name, here in (("__actual", role == labels.actual_role), ("__mediator", role == labels.mediator_role), ("__marketing", credited))
+    ], *[F.count(F.when(role == r, 1)).alias(n) for r, n in ((labels.actual_role, "__n_actual"), (labels.mediator_role, "__n_mediator"))])
+
+    units = [nan_to_null(F.col(f"`{d}`")) for d in drivers]
+    total = lambda name: reduce(add, [F.get(name, F.lit(i)) * F.coalesce(u, F.lit(0.0)) for i, u in enumerate(units)])
+    factor = F.when(is_traffic("product", labels.traffic_marker), 1.0).otherwise(F.col("bumpup_factor"))
+    traffic, sales = F.col(_KIND) == "traffic", F.col(_KIND) == "sales"
+    rows = with_kinds(wide, labels).join(broadcast_if_small(flags), "model_id")
+    rows = rows.select(
+        *WIDE_COLUMNS, _KIND, "__n_actual", "__n_mediator", F.array(*units).alias("__units"), total("__marketing").alias("__total"),
+        F.when(F.col("__n_actual") > 0, total("__actual")).alias("__observed"),
+        F.when(F.col("__n_mediator") > 0, F.coalesce(total("__mediator") * factor, F.lit(0.0))).alias("__mediated"),
+    )
+    of = lambda kind, c: F.when(kind, F.col(c))
+    spread = lambda kind: F.coalesce(F.min(of(kind, "prodkey")).over(cell) != F.max(of(kind, "prodkey")).over(cell), F.lit(False))
+    bad = (F.coalesce(F.sum(of(traffic, "__n_actual")).over(cell), F.lit(0)) > 1) | (F.coalesce(F.sum(of(sales, "__n_mediator")).over(cell), F.lit(0)) > 1)
+    rows = rows.select(
+        *WIDE_COLUMNS, _KIND, "__units", (bad | spread(traffic) | spread(sales)).alias("__bad"),
+        F.sum(of(traffic, "__observed")).over(cell).alias("__actual_weekly"), F.sum(of(sales, "__mediated")).over(cell).alias("__traffic_weekly"),
+        F.max(of(traffic, "__units")).over(cell).alias("__traffic_units"), F.max(of(traffic, "__total")).over(cell).alias("__total"),
+        F.max(F.when(traffic, True)).over(cell).alias("__has_traffic"), F.max(F.when(sales, True)).over(cell).alias("__has_sales"),
+    )
+    rows = _without_conflicts(rows, on_conflict)
+
+    observed, mediated = F.col("__actual_weekly"), F.col("__traffic_weekly")
+    entries = F.array(*[F.struct(F.lit(d).alias("variable"), F.get("__units", F.lit(i)).alias("decomp_unit"), F.get("__traffic_units", F.lit(i)).alias("__donated"))
+                        for i, d in enumerate(drivers)])
+    carried = [*WIDE_COLUMNS, _KIND, "__actual_weekly", "__traffic_weekly", "__has_traffic", "__has_sales"]
+    long = rows.select(*carried, F.coalesce(mediated * F.try_divide(F.col("__total"), observed), F.lit(0.0)).alias("__mkt"), F.inline(entries))
+    long = valued(long.join(kept, ["model_id", "variable"]), labels)
+    share = F.try_divide(F.col("decomp_unit_bump"), observed)
+    donated = F.try_divide(F.col("__donated"), observed)
+    from_traffic = lambda c: F.when(credited & F.col("__has_traffic"), c)
+    long = long.withColumns({
+        "__contri": F.when(traffic, share), "__unit": F.when(traffic & credited, mediated * share),
+        "__c_contri": from_traffic(donated), "__c_actual": from_traffic(observed), "__c_weekly": from_traffic(mediated),
+        "__c_unit": from_traffic(mediated * donated), "__c_mkt": from_traffic(F.col("__mkt")),
+    })
+    return _credited(long, labels, null_direct_as_zero)

@@ -35,6 +35,8 @@ PRODUCT_KEYS = ("model_id", "prodkey", "Geogname")
 VARIABLE_KEYS = ("model_id", "var")
 CALENDAR_KEYS = ("week",)
 REVENUE_KEYS = ("model_id", "channel", "season", "week", "Geogname")
+# What a wide row has besides its drivers.
+WIDE_COLUMNS = ("model_id", *IDS, "channel", "product", "season", "year", "mat", "sold_price", "net_price", "bumpup_factor")
 REVENUE_COLUMNS = REVENUE_KEYS + ("sold_price", "net_price", "bumpup_factor")
 
 
@@ -82,7 +84,7 @@ def valued(long: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     )
 
 
-def standardize(
+def priced_rows(
     current: DataFrame,
     variable_map: DataFrame,
     product_map: DataFrame,
@@ -91,18 +93,10 @@ def standardize(
     labels: Labels = DEFAULT_LABELS,
     on_conflict: str = "quarantine",
     cluster_by_cell: bool = True,
-) -> DataFrame:
-    """The standard long table of every model in ``current``.
-
-    ``current`` holds the current export rows (see ``attributable_exports``) of any
-    number of models; lookups are scoped by ``model_id`` (the calendar is
-    shared). Null keys match null keys in every join. Rows whose week text is
-    not a date are left out here and reported by ``quarantined_rows``.
-    ``on_conflict`` says what happens to lookup keys that map to two
-    different rows (see ``mixcredit.operators.lookups``).
-    """
+) -> tuple[DataFrame, DataFrame]:
+    """The wide rows that are attributed, with kind, periods and prices, and the
+    drivers that each model keeps, with their roles (see ``standardize``)."""
     drivers = kept_driver_names(driver_columns(current), labels)
-
     vm = lookups.resolve(variable_lookup(variable_map), VARIABLE_KEYS, "variable_map", on_conflict)
     pm = lookups.resolve(product_lookup(product_map), PRODUCT_KEYS, "product_map", on_conflict)
     cal = lookups.resolve(prepare_calendar(calendar), CALENDAR_KEYS, "calendar", on_conflict)
@@ -144,10 +138,30 @@ def standardize(
     wide = null_safe_join(wide, rev, REVENUE_KEYS)
     if cluster_by_cell:
         wide = wide.repartition(*CELL)
+    return wide, kept
+
+
+def standardize(
+    current: DataFrame,
+    variable_map: DataFrame,
+    product_map: DataFrame,
+    calendar: DataFrame,
+    revenue: DataFrame,
+    labels: Labels = DEFAULT_LABELS,
+    on_conflict: str = "quarantine",
+    cluster_by_cell: bool = True,
+) -> DataFrame:
+    """The standard long table of every model in ``current``.
 
-    ids = ["model_id", *IDS, "channel", "product", "season", "year", "mat",
-           "sold_price", "net_price", "bumpup_factor"]
-    long = unpivot_drivers(wide, ids, drivers)
+    ``current`` holds the current export rows (see ``attributable_exports``) of any
+    number of models; lookups are scoped by ``model_id`` (the calendar is
+    shared). Null keys match null keys in every join. Rows whose week text is
+    not a date are left out here and reported by ``quarantined_rows``.
+    ``on_conflict`` says what happens to lookup keys that map to two
+    different rows (see ``mixcredit.operators.lookups``).
+    """
+    wide, kept = priced_rows(current, variable_map, product_map, calendar, revenue, labels, on_conflict, cluster_by_cell)
+    long = unpivot_drivers(wide, WIDE_COLUMNS, kept_driver_names(driver_columns(current), labels))
     long = long.join(kept, ["model_id", "variable"], "inner")
     return valued(long, labels).select(*STANDARD_COLUMNS)
 

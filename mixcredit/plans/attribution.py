@@ -10,13 +10,14 @@ from mixcredit.functions.columns import sum0
 from mixcredit.operators import analysis, checks, spend, steps
 from mixcredit.operators.calendar import prepare_calendar as calendar_dimension
 from mixcredit.operators.standardize import revenue_lookup
-from mixcredit.operators.redistribute import redistribute
+from mixcredit.operators.prune import kept_driver_names
+from mixcredit.operators.redistribute import attribute_rows
 from mixcredit.operators.reports import model_fit as fit_report
 from mixcredit.operators.reports import period_summary as summary_report
 from mixcredit.operators.reports import weekly_detail as detail_report
-from mixcredit.operators.standardize import standardize
+from mixcredit.operators.standardize import priced_rows, standardize
 from mixcredit.sources.exports import attributable_exports, two_latest_exports
-from mixcredit.sources.tables import Tables
+from mixcredit.sources.tables import Tables, driver_columns
 
 
 def standard_table(tables: Tables, labels: Labels = DEFAULT_LABELS, **options) -> DataFrame:
@@ -35,7 +36,14 @@ def standard_table(tables: Tables, labels: Labels = DEFAULT_LABELS, **options) -
 def redistributed_table(
     tables: Tables, labels: Labels = DEFAULT_LABELS, null_direct_as_zero: bool = False
 ) -> DataFrame:
-    return redistribute(standard_table(tables, labels), labels, null_direct_as_zero=null_direct_as_zero)
+    return attributed(attributable_exports(tables.decomp, labels), tables, labels, null_direct_as_zero)
+
+
+def attributed(current: DataFrame, tables: Tables, labels: Labels = DEFAULT_LABELS, null_direct_as_zero: bool = False) -> DataFrame:
+    """Redistributed rows of the exports ``current``, with the lookups of ``tables``."""
+    wide, kept = priced_rows(current, tables.variable_map, tables.product_map, tables.calendar, tables.revenue, labels)
+    drivers = kept_driver_names(driver_columns(current), labels)
+    return attribute_rows(wide, kept, drivers, labels, null_direct_as_zero=null_direct_as_zero)
 
 
 def detail_table(tables: Tables, labels: Labels = DEFAULT_LABELS) -> DataFrame:
@@ -133,10 +141,7 @@ def prediction_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How each model's newest export changed what its drivers are credited with."""
     t = Tables(spark, folder)
-    new, old = (
-        redistribute(standardize(rows, t.variable_map, t.product_map, t.calendar, t.revenue))
-        for rows in two_latest_exports(t.decomp)
-    )
+    new, old = (attributed(rows, t) for rows in two_latest_exports(t.decomp))
     return analysis.refresh_impact(new, old)
 
 
@@ -320,3 +325,14 @@ def cost_per_unit(spark: SparkSession, folder: str) -> DataFrame:
     contributions = spend.contributions_by_spend_key(redistributed_table(t))
     weekly = spend.prepare_spend(t.spending)
     return spend.spend_return(contributions, weekly, "decomp_unit_adjust", "units", "cost_per_unit")
+
+
+def spend_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly attributed revenue follows media spend, per model and spend key."""
+    t = Tables(spark, folder)
+    return spend.spend_response(redistributed_table(t), spend.prepare_spend(t.spending))
+
+
+def revenue_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's yearly change in net revenue, split into units and price."""
+    return analysis.revenue_change_causes(detail_table(Tables(spark, folder)))

@@ -156,6 +156,13 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def of_model(self, model_id: str) -> Tables:
+        """The same tables with the rows of one model."""
+        own = Tables(self.spark, self.folder)
+        for name in (DECOMP, VARIABLE_MAP, PRODUCT_MAP, REVENUE):
+            own._cache[name] = self[name].where(F.col("model_id") == model_id)
+        return own
+
     @property
     def decomp(self) -> DataFrame:
         return self[DECOMP]

@@ -56,6 +56,8 @@ JOBS = {
     "unmatched_spend": attribution.unmatched_spend,
     "spend_effectiveness": attribution.spend_effectiveness,
     "cost_per_unit": attribution.cost_per_unit,
+    "spend_response": attribution.spend_response,
+    "revenue_change_causes": attribution.revenue_change_causes,
     "redistribute_null_as_zero": attribution.redistribute_null_as_zero,
     "unpivot_drivers": inputs.unpivot_drivers,
     "tracking_columns": inputs.tracking_columns,

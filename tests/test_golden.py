@@ -4,8 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixcredit import current_exports, model_fit, period_summary, redistribute, standardize, weekly_detail
+from mixcredit.operators.prune import kept_driver_names
+from mixcredit.operators.redistribute import attribute_rows
 from mixcredit.operators.spend import attach_spend, prepare_spend
+from mixcredit.operators.standardize import priced_rows
 from mixcredit.sources.exports import attributable_exports
+from mixcredit.sources.tables import driver_columns
+from tests.compare import rows_of_spark, same_rows
 from tests.golden import DECOMP_SCHEMA, decomp_rows, frames
 
 CONTRIBUTING = ["intercept", "weather", "tv", "search", "visits"]
@@ -159,3 +164,21 @@ def test_copies_that_differ_in_how_a_cell_is_empty_count_once(spark):
     lookups = [f[t] for t in ("variable_map", "product_map", "calendar", "revenue")]
     once, out = (redistribute(standardize(attributable_exports(d), *lookups)) for d in (f["decomp"], twice))
     assert out.count() == 16 and sorted(map(str, out.collect())) == sorted(map(str, once.collect()))
+
+
+@pytest.mark.parametrize("change", ["none", "no traffic", "no sales", "two traffic rows", "no observed traffic", "both kinds", "total missing"])
+def test_wide_rows_are_credited_like_long_ones(spark, change):
+    f = frames(spark, traffic=change != "no traffic", sales=change != "no sales", traffic_over={"_Actual": None} if change == "total missing" else None)
+    decomp, variables, products = f["decomp"], f["variable_map"], f["product_map"]
+    if change == "two traffic rows":
+        decomp = decomp.union(decomp.where("prodkey = 2").withColumn("BRAND", F.lit("Other")))
+    if change in ("two traffic rows", "no observed traffic"):
+        variables = variables.where("var != '_Actual'")
+    if change == "both kinds":
+        products = products.withColumn("product", F.lit("Traffic and Sales Unit"))
+    current, lookups = attributable_exports(decomp), (variables, products, f["calendar"], f["revenue"])
+    want = redistribute(standardize(current, *lookups))
+    got = attribute_rows(*priced_rows(current, *lookups), kept_driver_names(driver_columns(current)))
+    assert got.dtypes == want.dtypes
+    assert same_rows(rows_of_spark(got), rows_of_spark(want)) is None
+    assert got.count() > 0 or change == "both kinds"
