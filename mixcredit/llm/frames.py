@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 TEXT_ROWS = 256
 TEXT_BYTES = 1 << 20
-HASHES_KEPT = 1_000_000
+HASHES_KEPT = 300_000
 SPANS = 1 << 16
 
 
@@ -49,15 +49,16 @@ def read_stored(folder: str, name: str, columns: list[str] | None = None) -> Ite
     yield from dataset.dataset(path, filesystem=store, format="parquet").to_batches(columns=columns, batch_readahead=0, fragment_readahead=0)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = TEXT_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Short slices of each batch with their texts as UTF-8 bytes, so that
-    only a few texts, or a single long one, are held as Python objects at a time."""
+    only a few texts are held as Python objects at a time: up to ``most`` bytes, or
+    a single longer text."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary())
         sizes = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)))
         start = 0
         while start < batch.num_rows:
-            full = int(np.searchsorted(sizes, TEXT_BYTES + (sizes[start - 1] if start else 0)))
+            full = int(np.searchsorted(sizes, most + (sizes[start - 1] if start else 0)))
             end = min(start + TEXT_ROWS, max(full, start + 1))
             yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
             start = end

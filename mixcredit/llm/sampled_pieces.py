@@ -25,6 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from mixcredit.llm.frames import SpanHashes, mixed, segments, text_batches
 
 POWER = 1.5
+HELD = 1 << 17  # bytes of texts whose lattices are held together
 DRAW = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -191,7 +192,7 @@ def sample_texts(pieces: Pieces, texts: list[str], keys: np.ndarray) -> list[np.
 def _encode(path: str, power: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(path, power)
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, most=HELD):
             keys = mixed(np.asarray(batch.column(1)).view(np.uint64) + np.uint64(seed))
             found = sample_texts(pieces, [(t or b"").decode() for t in texts], keys)
             ends = np.cumsum([0, *map(len, found)])
