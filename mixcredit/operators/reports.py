@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcredit.config import (
@@ -56,16 +56,47 @@ def model_fit(detail: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     role is null when the group has no row of that role and 0 when all its
     values are null.
     """
-    rows = detail.filter(F.col("variable").isin(list(labels.fit_variables)))
-    aggs = []
-    for name, source in FIT_MEASURES:
-        for role in labels.fit_roles:
-            aggs.append(
-                F.sum(F.when(F.col("var_map") == role, F.coalesce(F.col(source), F.lit(0.0)))).alias(
-                    f"{name}_{role}"
-                )
-            )
-    fit = rows.groupBy(*FIT_KEYS).agg(*aggs)
+    return _in_reading_order(_fit_rows(detail, labels).groupBy(*FIT_KEYS).agg(*_fit_sums(labels)))
+
+
+def _fit_rows(detail: DataFrame, labels: Labels) -> DataFrame:
+    return detail.filter(F.col("variable").isin(list(labels.fit_variables)))
+
+
+def _fit_sums(labels: Labels) -> list[Column]:
+    return [
+        F.sum(F.when(F.col("var_map") == role, F.coalesce(F.col(source), F.lit(0.0)))).alias(f"{name}_{role}")
+        for name, source in FIT_MEASURES
+        for role in labels.fit_roles
+    ]
+
+
+def _in_reading_order(fit: DataFrame) -> DataFrame:
     return fit.orderBy(
         *[F.col(c).asc_nulls_last() for c in ("channel", "metric", "product", "Geogname", "week")]
     )
+
+
+# Each model's part of a report, as sums and counts that add up across models.
+
+def summary_parts(detail: DataFrame) -> DataFrame:
+    """Each model's part of the period summary; a mean is kept as its sum and count."""
+    means = [agg for c in SUMMARY_MEANS for agg in (F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_count"))]
+    return detail.groupBy("model_id", *SUMMARY_KEYS).agg(*[sum0(c).alias(c) for c in SUMMARY_SUMS], *means)
+
+
+def merged_summary(parts: DataFrame) -> DataFrame:
+    """The period summary of all models whose parts are given."""
+    means = [F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(c) for c in SUMMARY_MEANS]
+    return parts.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_SUMS], *means)
+
+
+def fit_parts(detail: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Each model's part of the fit report."""
+    return _fit_rows(detail, labels).groupBy("model_id", *FIT_KEYS).agg(*_fit_sums(labels))
+
+
+def merged_fit(parts: DataFrame) -> DataFrame:
+    """The fit report of all models whose parts are given."""
+    measures = [c for c in parts.columns if c not in ("model_id", *FIT_KEYS)]
+    return _in_reading_order(parts.groupBy(*FIT_KEYS).agg(*[F.sum(c).alias(c) for c in measures]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mixcredit.config import DEFAULT_LABELS, Labels
 from mixcredit.functions.columns import sum0
-from mixcredit.operators import analysis, checks, spend, steps
+from mixcredit.operators import analysis, checks, prices, spend, steps
 from mixcredit.operators.calendar import prepare_calendar as calendar_dimension
 from mixcredit.operators.standardize import revenue_lookup
 from mixcredit.operators.prune import kept_driver_names
@@ -39,9 +39,13 @@ def redistributed_table(
     return attributed(attributable_exports(tables.decomp, labels), tables, labels, null_direct_as_zero)
 
 
-def attributed(current: DataFrame, tables: Tables, labels: Labels = DEFAULT_LABELS, null_direct_as_zero: bool = False) -> DataFrame:
-    """Redistributed rows of the exports ``current``, with the lookups of ``tables``."""
+def attributed(current: DataFrame, tables: Tables, labels: Labels = DEFAULT_LABELS, null_direct_as_zero: bool = False,
+               filled_prices: bool = False) -> DataFrame:
+    """Redistributed rows of the exports ``current``, with the lookups of ``tables``.
+    With ``filled_prices``, missing prices come from neighbouring weeks."""
     wide, kept = priced_rows(current, tables.variable_map, tables.product_map, tables.calendar, tables.revenue, labels)
+    if filled_prices:
+        wide = prices.fill_prices(wide, revenue_lookup(tables.revenue), labels)
     drivers = kept_driver_names(driver_columns(current), labels)
     return attribute_rows(wide, kept, drivers, labels, null_direct_as_zero=null_direct_as_zero)
 
