@@ -15,6 +15,10 @@ from mixcredit.functions.columns import sum0
 from mixcredit.operators.spend import parsed_spend_lines
 from mixcredit.sources.tables import SPENDING, stream_pattern, typed
 
+# Files a trigger takes when a whole table is streamed; each trigger reads the whole
+# state and rewrites the result.
+TABLE_FILES = 1000
+
 
 def spend_totals(lines: DataFrame) -> DataFrame:
     return parsed_spend_lines(lines).groupBy(*SPEND_KEYS).agg(*[sum0(c).alias(c) for c in SPEND_MEASURES])
@@ -43,5 +47,5 @@ def stream_spend_totals(spark: SparkSession, folder: str, out: str | None = None
     from mixcredit.sources.workdir import new_run_folder
 
     out = out or new_run_folder(spark, "stream_spend")
-    totals = run(spark, stream_pattern(folder, SPENDING), out)
+    totals = run(spark, stream_pattern(folder, SPENDING), out, TABLE_FILES)
     return totals.select("mkt", "variable_key", "week", "actual_spending_rmb")

@@ -11,6 +11,7 @@ from mixcredit.sources.model_tables import read_models
 from mixcredit.sources.tables import Tables
 from mixcredit.streaming import exports, spend
 from tests.compare import rows_of_spark, same_rows
+from tests.golden import frames
 
 
 def _write_files(frames, folder):
@@ -69,3 +70,13 @@ def test_streams_read_tables_of_many_part_files(spark, data_dir, tmp_path):
     counts = exports.stream_standardize_exports(spark, str(tmp_path), str(tmp_path / "exports"))
     expected = standard_table(Tables(spark, folder)).groupBy("model_id").count()
     assert dict(tuple(r) for r in counts.collect()) == dict(tuple(r) for r in expected.collect())
+
+
+def _triggers(out):
+    return [n for n in os.listdir(f"{out}/checkpoint/commits") if not n.startswith(".")]
+
+
+def test_a_spend_table_of_several_files_takes_one_trigger(spark, tmp_path):
+    frames(spark)["spending"].repartition(3).write.parquet(f"{tmp_path}/spending.parquet")
+    spend.stream_spend_totals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(_triggers(tmp_path / "out")) == 1
