@@ -80,3 +80,10 @@ def test_a_spend_table_of_several_files_takes_one_trigger(spark, tmp_path):
     frames(spark)["spending"].repartition(3).write.parquet(f"{tmp_path}/spending.parquet")
     spend.stream_spend_totals(spark, str(tmp_path), str(tmp_path / "out"))
     assert len(_triggers(tmp_path / "out")) == 1
+
+
+def test_an_export_table_of_several_files_takes_one_trigger(spark, tmp_path):
+    for name, df in frames(spark).items():
+        df.repartition(3).write.parquet(f"{tmp_path}/{'decomp_sheet' if name == 'decomp' else name}.parquet")
+    exports.stream_standardize_exports(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(_triggers(tmp_path / "out")) == 1
