@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from mixcredit import standardize
 from mixcredit.functions import sizing
+from mixcredit.sources.exports import attributable_exports, filled_exports
+from tests.compare import rows_of_spark, same_rows
 from tests.golden import frames
 
 
@@ -27,3 +29,17 @@ def test_a_cell_keeps_its_weeks_together_and_models_lie_in_order(spark, monkeypa
 def test_partitions_follow_the_rows(spark):
     assert sizing.partitions_for(spark.range(10), 20) == 1
     assert sizing.partitions_for(spark.range(sizing.TASK_ROWS), 400) == 400
+
+
+def test_repeated_rows_count_once_without_a_shuffle_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    f = frames(spark)
+    lookups = [f[t] for t in ("variable_map", "product_map", "calendar", "revenue")]
+    once = standardize(attributable_exports(f["decomp"]), *lookups)
+    got = standardize(filled_exports(f["decomp"].union(f["decomp"]).repartition(5)), *lookups, repeats=True)
+    assert got.count() > 0 and same_rows(rows_of_spark(got), rows_of_spark(once)) is None
+    exchanges = [line for line in standardize(filled_exports(f["decomp"]), *lookups, repeats=True)
+                 ._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange " in line]
+    assert sum("rangepartitioning" in line for line in exchanges) == 1
+    # Removing repeats by itself would hash the rows by all of their columns.
+    assert not [line for line in exchanges if "hashpartitioning" in line and line.count("#") > 10]
