@@ -36,10 +36,9 @@ def test_repeated_rows_count_once_without_a_shuffle_of_their_own(spark, monkeypa
     f = frames(spark)
     lookups = [f[t] for t in ("variable_map", "product_map", "calendar", "revenue")]
     once = standardize(attributable_exports(f["decomp"]), *lookups)
-    got = standardize(filled_exports(f["decomp"].union(f["decomp"]).repartition(5)), *lookups, repeats=True)
-    assert got.count() > 0 and same_rows(rows_of_spark(got), rows_of_spark(once)) is None
-    exchanges = [line for line in standardize(filled_exports(f["decomp"]), *lookups, repeats=True)
-                 ._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange " in line]
+    got = standardize(filled_exports(f["decomp"].union(f["decomp"])), *lookups, repeats=True)
+    exchanges = [line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange " in line]
     assert sum("rangepartitioning" in line for line in exchanges) == 1
     # Removing repeats by itself would hash the rows by all of their columns.
     assert not [line for line in exchanges if "hashpartitioning" in line and line.count("#") > 10]
+    assert got.count() > 0 and same_rows(rows_of_spark(got), rows_of_spark(once)) is None
