@@ -8,8 +8,9 @@ the candidates. One last pass counts them exactly: a trie of candidates runs ove
 places of a text at once, and the counts of its end states are summed over the tasks.
 
 Candidates are cut into shards of bounded size, each with a trie of its own, which
-tasks read one after the other. Words are 64-bit hashes that include the language,
-so one pass serves all languages.
+tasks read one after the other. A phrase's first two words say which shard it is in, so
+a place in a text is looked up in one trie only, however many there are. Words are
+64-bit hashes that include the language, so one pass serves all languages.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from mixcredit.llm.phrase_trie import PhraseTrie
 
 LONGEST = 3
 HELD = 1 << 21  # words that a task looks at together
-KNOWN = 1 << 22  # keys looked up together
+KNOWN = 1 << 17  # keys looked up together
 OWNED = 1 << 23  # places whose phrases one task adds up
 LEAST_OWNERS = 32
 SHARD = 1 << 20  # phrases of one trie
@@ -125,24 +126,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _looked_up(keys: np.ndarray, folder: str, name: str) -> np.ndarray:
     """The number that a stored table (key, number) gives each key, or 0."""
-    numbers, held, n = np.zeros(len(keys), np.int64), [], 0
-
-    def look() -> None:
-        known, own = np.concatenate(held, axis=1)
-        order = np.argsort(known)
-        known, own = known[order], own[order]
-        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        np.copyto(numbers, own[place], where=known[place] == keys)
-
-    for batch in read_stored(folder, name, ["key", "number"]):
-        held.append(np.stack([np.asarray(c) for c in batch.columns]))
-        n += batch.num_rows
-        if n >= KNOWN:
-            look()
-            held, n = [], 0
-    if n:
-        look()
-    return numbers
+    own, place = np.unique(keys, return_inverse=True)
+    numbers = np.zeros(len(own), np.int64)
+    if len(own):
+        # The table may be much longer than ``keys``, so its rows are looked up among them.
+        for batch in read_stored(folder, name, ["key", "number"], KNOWN):
+            known, given = (np.asarray(c) for c in batch.columns)
+            at = np.minimum(np.searchsorted(own, known), len(own) - 1)
+            there = np.flatnonzero(own[at] == known)
+            numbers[at[there]] = given[there]
+    return numbers[place]
 
 
 class Codes(NamedTuple):
@@ -206,19 +199,24 @@ def _built(phrases: pa.Table) -> pa.Table:
     lengths = sum(np.asarray(c.is_valid()).astype(np.int64) for c in columns)
     trie = PhraseTrie.of(np.stack([np.asarray(c.fill_null(0)) for c in columns], axis=1), lengths)
     arrays = {"ids": np.asarray(phrases["number"]), "words": trie.words, "base": trie.base, "check": trie.check, "ends": trie.ends}
-    return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in arrays.items()})
+    columns = {name: pa.array([x.tobytes()], pa.binary()) for name, x in arrays.items()}
+    return pa.table({"shard": phrases["shard"][:1], **columns})
 
 
-def _totals(folder: str):
+def _totals(folder: str, size: int, shards: int):
     """How often every candidate stands in the task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, pieces in words_of(batches):
             words = _looked_up(keys.view(np.int64), folder, "frequent1")
-            for batch in read_stored(folder, "tries"):
-                for ids, known, base, check, ends in zip(*(c.to_pylist() for c in batch.columns)):
+            places = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0) & (pieces[:-1] == pieces[1:]))
+            shard = (words[places] * size + words[places + 1]) % shards
+            order = np.argsort(shard, kind="stable")
+            places, edges = places[order], np.searchsorted(shard[order], np.arange(shards + 1))
+            for batch in read_stored(folder, "tries", rows=1):
+                for own, ids, known, base, check, ends in zip(*(c.to_pylist() for c in batch.columns)):
                     trie = PhraseTrie(np.frombuffer(known, np.int64), *(np.frombuffer(x, np.int32) for x in (base, check, ends)))
-                    counts = trie.counts(words, pieces, LONGEST)
+                    counts = trie.counts(words, pieces, LONGEST, places[edges[own]:edges[own + 1]])
                     seen = np.flatnonzero(counts)
                     yield pa.record_batch([np.frombuffer(ids, np.int64)[seen], counts[seen]], ["number", "a"])
 
@@ -242,7 +240,9 @@ def collocations(docs: DataFrame, folder: str, least: int = 10, most: int = 2000
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     words = texts.mapInArrow(_counted, "w1 long, lang string, word binary, n long")
     words = stored(words.groupBy("w1", "lang", "word").agg(F.sum("n").alias("n")), folder, "words")
-    frequent = numbered(words.where(F.col("n") >= least).withColumnRenamed("w1", "key"), folder, "frequent1")
+    # Tables that tasks look up are sorted, which makes that faster.
+    frequent = words.where(F.col("n") >= least).withColumnRenamed("w1", "key").sortWithinPartitions("key")
+    frequent = numbered(frequent, folder, "frequent1")
     size, places = words.agg(F.count(F.when(F.col("n") >= least, 1)) + 1, F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def often(level: int, heads: int) -> DataFrame:
@@ -251,15 +251,16 @@ def collocations(docs: DataFrame, folder: str, least: int = 10, most: int = 2000
         return seen.groupBy("owner").applyInArrow(_often(codes, least), "key long")
 
     head, last = F.expr(f"key div {size}"), F.expr(f"key % {size}")
-    pairs = numbered(often(2, size), folder, "frequent2")
+    pairs = numbered(often(2, size).sortWithinPartitions("key"), folder, "frequent2")
     triples = stored(often(3, pairs.count() + 1).select(head.alias("number"), last.alias("w3")), folder, "frequent3")
     pairs = pairs.select("number", head.alias("w1"), last.alias("w2"))
     phrases = pairs.withColumn("w3", F.lit(None).cast("long")).unionByName(pairs.join(triples, "number"))
     phrases = numbered(phrases.drop("number"), folder, "phrases")
     shards = phrases.count() // SHARD + 1
-    built = phrases.groupBy((F.col("number") % shards).alias("shard")).applyInArrow(_built, "ids binary, words binary, base binary, check binary, ends binary")
+    placed = phrases.withColumn("shard", (F.col("w1") * size + F.col("w2")) % shards)
+    built = placed.groupBy("shard").applyInArrow(_built, "shard long, ids binary, words binary, base binary, check binary, ends binary")
     stored(built, folder, "tries")
-    totals = texts.mapInArrow(_totals(folder), "number long, a long").groupBy("number").agg(F.sum("a").alias("a"))
+    totals = texts.mapInArrow(_totals(folder, size, shards), "number long, a long").groupBy("number").agg(F.sum("a").alias("a"))
     counted = stored(phrases.join(totals, "number"), folder, "counted")
     return _ranked(_scored(counted, frequent, size, inside), frequent, words, most)
 

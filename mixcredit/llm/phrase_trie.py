@@ -72,14 +72,19 @@ class PhraseTrie:
         bases[state] = base
         return cls(words, bases, check, state[last].astype(np.int32))
 
-    def counts(self, keys: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
+    def counts(self, keys: np.ndarray, pieces: np.ndarray, longest: int, places: np.ndarray | None = None) -> np.ndarray:
         """How often each phrase stands in a text, given its words' keys and the
-        piece each word lies in; phrases don't cross pieces."""
-        numbers = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-        known = self.words[numbers] == keys
-        at = np.flatnonzero(known)
-        states = np.full(len(at), ROOT, np.int32)
-        total = np.zeros(len(self.check), np.int64)
+        piece each word lies in; phrases don't cross pieces. With ``places``, only
+        phrases that start there count, and only the words around them are looked up."""
+        at = np.arange(len(keys)) if places is None else places
+        near = np.zeros(len(keys) + longest, bool)
+        for k in range(longest):
+            near[at + k] = True
+        near = np.flatnonzero(near[:len(keys)])
+        numbers, known = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        numbers[near] = np.minimum(np.searchsorted(self.words, keys[near]), len(self.words) - 1)
+        known[near] = self.words[numbers[near]] == keys[near]
+        states, reached = np.full(len(at), ROOT, np.int32), []
         for k in range(longest):
             there = at + k < len(keys)
             there[there] = known[at[there] + k] & (pieces[at[there] + k] == pieces[at[there]])
@@ -89,5 +94,5 @@ class PhraseTrie:
                 to = self.base[states] + (word >> 8 * step & 255)
                 goes = self.check[to] == states
                 at, states, word = at[goes], to[goes].astype(np.int32), word[goes]
-            total += np.bincount(states, minlength=len(total))
-        return total[self.ends]
+            reached.append(states)
+        return np.bincount(np.concatenate(reached), minlength=len(self.check))[self.ends]

@@ -61,3 +61,15 @@ def test_trie_counts_every_place():
     want = Counter(tuple(text[i:i + k].tolist()) for k in (2, 3) for i in range(len(text) - k + 1) if pieces[i] == pieces[i + k - 1])
     got = PhraseTrie.of(phrases, lengths).counts(text, pieces, 3)
     assert got.tolist() == [want[tuple(p[:n].tolist())] for p, n in zip(phrases, lengths)]
+
+
+def test_trie_counts_only_from_given_places():
+    rng = np.random.default_rng(4)
+    text, pieces = rng.integers(1, 20, 5_000), np.arange(5_000) // 7
+    phrases = np.unique(np.stack([text[:-2], text[1:-1], text[2:]], axis=1), axis=0)
+    trie = PhraseTrie.of(phrases, np.full(len(phrases), 3))
+    shard = (text[:-1] * 20 + text[1:]) % 3
+    parts = [trie.counts(text, pieces, 3, np.flatnonzero(shard == k)) for k in range(3)]
+    assert sum(parts).tolist() == trie.counts(text, pieces, 3).tolist()
+    own = (phrases[:, 0] * 20 + phrases[:, 1]) % 3
+    assert all(not part[own != k].any() for k, part in enumerate(parts))
