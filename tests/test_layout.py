@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from mixcredit import standardize
 from mixcredit.functions import sizing
+from mixcredit.plans import attribution
 from mixcredit.sources.exports import attributable_exports, filled_exports
 from tests.compare import rows_of_spark, same_rows
 from tests.golden import frames
@@ -42,3 +43,12 @@ def test_repeated_rows_count_once_without_a_shuffle_of_their_own(spark, monkeypa
     # Removing repeats by itself would hash the rows by all of their columns.
     assert not [line for line in exchanges if "hashpartitioning" in line and line.count("#") > 10]
     assert got.count() > 0 and same_rows(rows_of_spark(got), rows_of_spark(once)) is None
+
+
+def test_yearly_changes_move_the_exports_only(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 1000)
+    causes = attribution.revenue_change_causes(spark, f"{data_dir}/sf0.001")
+    exchanges = [line for line in causes._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange " in line]
+    assert sum("rangepartitioning" in line for line in exchanges) == 1
+    # Long rows stay where their model and geography lie.
+    assert not [line for line in exchanges if "hashpartitioning" in line and "variable#" in line]
