@@ -52,3 +52,29 @@ def test_yearly_changes_move_the_exports_only(spark, data_dir, monkeypatch):
     assert sum("rangepartitioning" in line for line in exchanges) == 1
     # Long rows stay where their model and geography lie.
     assert not [line for line in exchanges if "hashpartitioning" in line and "variable#" in line]
+
+
+def test_a_geography_too_large_for_a_task_is_split(spark, monkeypatch):
+    f = frames(spark)
+    lookups = [f[t] for t in ("variable_map", "product_map", "calendar", "revenue")]
+    keys = spark.range(40).select(F.col("id").alias("geogkey"))
+    decomp = f["decomp"].drop("geogkey").crossJoin(keys).select(*f["decomp"].columns)
+
+    def standard():
+        std = standardize(decomp, *lookups)
+        return std, std.select(F.spark_partition_id().alias("p"), "geogkey").distinct().collect()
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    whole, together = standard()
+    monkeypatch.setattr(sizing, "GROUP_ROWS", 200)
+    got, apart = standard()
+    places = got.select("model_id", "Geogname").distinct().count()
+    assert len({r["p"] for r in together}) <= places < len({r["p"] for r in apart})
+    assert got.count() > 0 and same_rows(rows_of_spark(got), rows_of_spark(whole)) is None
+
+
+def test_largest_groups_by_ever_more_columns(spark):
+    rows = [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "x"), ("b", 1, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "m string, g int, l string")
+    assert sizing.largest_groups(df, ["m", "g", "l"], 1) == [3, 2, 1]
+    assert sizing.largest_groups(df.limit(0), ["m", "g", "l"], 2) == [0, 0]
