@@ -67,3 +67,14 @@ def test_spend_join_without_broadcast_gives_the_same_rows(spark, data_dir):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     assert redistributed.filter(F.col("var_key").isNull()).count() > 0
     assert same_rows(shuffled_rows, broadcast) is None
+
+
+def test_spend_that_no_driver_can_meet_stays_out_of_the_join(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    redistributed, weekly, levels = redistributed_table(t), spend.prepare_spend(t.spending), ("var_chn1", "var_chn4")
+    fine = spend.spend_by_channel_key(weekly, "var_chn4")
+    near = spend.spend_within_reach(fine, t.variable_map)
+    assert near.count() * 10 < fine.count()
+    assert near.where("var_key is not null").join(t.variable_map, "var_key", "left_anti").count() == 0
+    whole = rows_of_spark(spend.attach_spend(redistributed, weekly, levels))
+    assert same_rows(rows_of_spark(spend.attach_spend(redistributed, weekly, levels, variable_map=t.variable_map)), whole) is None
