@@ -72,3 +72,12 @@ def test_split_spend_adds_up(spark):
     lines = lines.withColumn("var_chn1", F.lit("k")).union(lines.withColumn("var_chn1", F.lit(None).cast("string")))
     got = {r["prodkey"]: (r["revenue"], r["spend"]) for r in allocate_spend(red, prepare_spend(lines)).collect()}
     assert got == {1: (30.0, 112.5), 2: (10.0, 37.5), 3: (-5.0, 0.0), 4: (0.0, 75.0), 5: (0.0, 75.0), 6: (8.0, pytest.approx(150.0))}
+
+
+def test_spend_is_split_without_computing_contributions_first(spark):
+    levels = spark.createDataFrame([("Total", "City")], "Prodlvl string, Geoglvl string")
+    ids = {"model_id": "m", "channel": "c", "Geogname": "g", "group4": "Media", "var_key": "k_tv", "product": "Sales Unit"}
+    red = levels.withColumns({c: F.lit(v) for c, v in ids.items()}).withColumns({
+        "prodkey": F.lit(1), "geogkey": F.lit(1), "week": F.lit("2020-01-06").cast("date"),
+        "decomp_value_adjust": F.raise_error(F.lit("computed")).cast("double")})
+    assert "spend" in allocate_spend(red, prepare_spend(frames(spark)["spending"]), levels=levels).columns
